@@ -100,12 +100,23 @@ def _key_bucket(df: DataFrame, keys: Sequence[str], n_buckets: int | None, seed:
     return _bucket_expr(F.struct(*[F.col(k) for k in keys]), bounds, fields)
 
 
+def _join_offsets(tagged: DataFrame, offsets: DataFrame, keys: list[str], few_groups: bool) -> DataFrame:
+    # With few groups the offsets table has at most MAX_BUCKETS rows per group,
+    # a bounded broadcast. With many groups its size grows with the data, so the
+    # join strategy is left to the planner and adaptive execution, which
+    # broadcast it only when its measured size is under the threshold.
+    right = F.broadcast(offsets) if few_groups else offsets
+    return tagged.join(right, keys, "inner")
+
+
 def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[str], weight: str, out: str,
-                n_buckets: int | None = None, seed: int = 17) -> DataFrame:
+                n_buckets: int | None = None, seed: int = 17, few_groups: bool = True) -> DataFrame:
     """Add ``out``: sum of ``weight`` over earlier rows of the same ``by`` group, by ``order``.
 
-    Meant for a few large groups (per split, per epoch and split). Rows tied on
-    ``order`` are summed in an arbitrary order, so give unique order keys.
+    Buckets are cut over the whole ``(by, order)`` key, so one huge group is
+    spread over many tasks. Set ``few_groups=False`` when ``by`` has many
+    values (per mini-batch, say). Rows tied on ``order`` are summed in an
+    arbitrary order, so give unique order keys.
     """
     bucket = _key_bucket(df, [*by, *order], n_buckets, seed)
     tagged = df.withColumn("_bkt", bucket)
@@ -113,14 +124,13 @@ def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[str], weight:
     before = Window.partitionBy(*by).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_bkt", F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_off"))
     inside = Window.partitionBy(*by, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    # offsets holds one row per (group, bucket): at most MAX_BUCKETS + groups rows.
-    joined = tagged.join(F.broadcast(offsets), [*by, "_bkt"], "inner")
+    joined = _join_offsets(tagged, offsets, [*by, "_bkt"], few_groups)
     return (joined.withColumn(out, F.col("_off") + F.coalesce(F.sum(weight).over(inside), F.lit(0)))
             .drop("_bkt", "_off"))
 
 
 def global_ordinal(df: DataFrame, by: Sequence[str], order: Sequence[str], out: str,
-                   n_buckets: int | None = None, seed: int = 17) -> DataFrame:
+                   n_buckets: int | None = None, seed: int = 17, few_groups: bool = True) -> DataFrame:
     """Add ``out``: 0-based position of each row within its ``by`` group, ordered by ``order``.
 
     Meant for a few large groups. Rows tied on every key get adjacent positions
@@ -132,6 +142,6 @@ def global_ordinal(df: DataFrame, by: Sequence[str], order: Sequence[str], out:
     before = Window.partitionBy(*by).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "_bkt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     inside = Window.partitionBy(*by, "_bkt").orderBy(*order)
-    joined = tagged.join(F.broadcast(offsets), [*by, "_bkt"], "inner")
+    joined = _join_offsets(tagged, offsets, [*by, "_bkt"], few_groups)
     return (joined.withColumn(out, (F.col("_off") + F.row_number().over(inside) - 1).cast("long"))
             .drop("_bkt", "_off"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import prepare_jobs
+from . import metric_jobs, prepare_jobs
 
 JOBS = {
     name: getattr(prepare_jobs, name)
@@ -15,3 +15,12 @@ JOBS = {
         "respondent_split_summary",
     ]
 }
+JOBS.update({
+    name: getattr(metric_jobs, name)
+    for name in [
+        "accuracy_and_loss", "roc_auc", "roc_auc_margin", "roc_auc_approx", "batch_metrics",
+        "epoch_metrics", "epoch_metrics_pooled", "epoch_metric_deltas", "best_epoch",
+        "argmax_predictions", "confusion_counts", "single_class_batches", "metrics_by_variant",
+        "validate_scores",
+    ]
+})

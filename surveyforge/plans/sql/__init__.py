@@ -20,4 +20,5 @@ def load(name: str) -> str:
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql"))
+    """Names of the jobs with reference SQL; files starting with '_' are shared parts."""
+    return sorted(p.stem for p in HERE.glob("*.sql") if not p.stem.startswith("_"))
