@@ -67,9 +67,8 @@ def exact_auc(df: DataFrame, by: Sequence[str], score: Column, label: str = "lab
                  .groupBy(*by, "_score")
                  .agg(F.sum((F.col("_label") == 1).cast("long")).alias("_pos"),
                       F.sum((F.col("_label") == 0).cast("long")).alias("_neg")))
-    if cut_lineage:
-        per_score = per_score.checkpoint(eager=True)
-    ranked = running_sum(per_score, by, ["_score"], "_neg", "_neg_below", few_groups=few_groups)
+    ranked = running_sum(per_score, by, ["_score"], "_neg", "_neg_below", few_groups=few_groups,
+                         cut_lineage=cut_lineage)
     return auc_from_counts(ranked, by)
 
 

@@ -110,14 +110,18 @@ def _join_offsets(tagged: DataFrame, offsets: DataFrame, keys: list[str], few_gr
 
 
 def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[str], weight: str, out: str,
-                n_buckets: int | None = None, seed: int = 17, few_groups: bool = True) -> DataFrame:
+                n_buckets: int | None = None, seed: int = 17, few_groups: bool = True,
+                cut_lineage: bool = False) -> DataFrame:
     """Add ``out``: sum of ``weight`` over earlier rows of the same ``by`` group, by ``order``.
 
     Buckets are cut over the whole ``(by, order)`` key, so one huge group is
     spread over many tasks. Set ``few_groups=False`` when ``by`` has many
     values (per mini-batch, say). Rows tied on ``order`` are summed in an
-    arbitrary order, so give unique order keys.
+    arbitrary order, so give unique order keys. ``cut_lineage`` checkpoints
+    the input before it is sampled, as in :func:`global_ordinal`.
     """
+    if cut_lineage:
+        df = df.checkpoint(eager=True)
     bucket = _key_bucket(df, [*by, *order], n_buckets, seed)
     tagged = df.withColumn("_bkt", bucket)
     totals = tagged.groupBy(*by, "_bkt").agg(F.sum(weight).alias("_w"))
@@ -130,12 +134,17 @@ def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[str], weight:
 
 
 def global_ordinal(df: DataFrame, by: Sequence[str], order: Sequence[str], out: str,
-                   n_buckets: int | None = None, seed: int = 17, few_groups: bool = True) -> DataFrame:
+                   n_buckets: int | None = None, seed: int = 17, few_groups: bool = True,
+                   cut_lineage: bool = True) -> DataFrame:
     """Add ``out``: 0-based position of each row within its ``by`` group, ordered by ``order``.
 
     Meant for a few large groups. Rows tied on every key get adjacent positions
-    in an arbitrary order.
+    in an arbitrary order. With ``cut_lineage`` the input is checkpointed to
+    the shared checkpoint folder first, so counting and sampling it for the
+    bucket bounds do not run the upstream plan again.
     """
+    if cut_lineage:
+        df = df.checkpoint(eager=True)
     bucket = _key_bucket(df, [*by, *order], n_buckets, seed)
     tagged = df.withColumn("_bkt", bucket)
     counts = tagged.groupBy(*by, "_bkt").agg(F.count(F.lit(1)).alias("_n"))

@@ -206,13 +206,15 @@ def order_by_first_seen(df: DataFrame, by: list[str] | None = None,
 
 
 def prepare_corpus(answers: DataFrame, questions: DataFrame, n_train: int = 40,
-                   id_mode: str = "last") -> DataFrame:
+                   id_mode: str = "last", with_row_index: bool = True) -> DataFrame:
     """The whole preparation: augment, compose, split per respondent and number each split.
 
     Respondent = (phase, user_id) after re-keying; its rows are ordered by
     (variant, row_pos). In phase 1 its first ``n_train`` rows are train and the
     rest test; phase 2 is all train. ``row_index`` counts each split from 0 by
     phase, then respondents by their first row, then (variant, row_pos).
+    ``with_row_index=False`` leaves ``row_index`` null, for summaries that do
+    not need the order and should not pay for numbering.
     """
     augmented = augment_with_paraphrases(answers, id_mode)
     with_q = attach_question(augmented, questions)
@@ -226,6 +228,10 @@ def prepare_corpus(answers: DataFrame, questions: DataFrame, n_train: int = 40,
                                F.when((F.col("phase") == 1) & (F.col("_rank") >= n_train), "test")
                                .otherwise("train"))
              .drop("_rank"))
+    if not with_row_index:
+        numbered = split.withColumn("row_index", F.lit(None).cast("long"))
+        return numbered.select("phase", "variant", "row_pos", "user_id", "q_number", "short_answer",
+                               "answer", "mbti", "text", "split", "row_index")
     numbered = global_ordinal(split, ["split"],
                               ["phase", "_first_variant", "_first_row_pos", "variant", "row_pos"],
                               "row_index")

@@ -93,10 +93,12 @@ def order_by_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.order_by_first_seen(answers).select("phase", "row_index", "row_pos", "user_id")
 
 
-def build_corpus(spark: SparkSession, data_dir: str, id_mode: str = "last") -> DataFrame:
-    """The lazy corpus plan (not written)."""
+def build_corpus(spark: SparkSession, data_dir: str, id_mode: str = "last",
+                 with_row_index: bool = True) -> DataFrame:
+    """The corpus plan (not written); without row numbers it stays fully lazy."""
     return prepare.prepare_corpus(tables.read_answers(spark, data_dir),
-                                  tables.read_questions(spark, data_dir), id_mode=id_mode)
+                                  tables.read_questions(spark, data_dir), id_mode=id_mode,
+                                  with_row_index=with_row_index)
 
 
 def write_corpus(corpus: DataFrame, output: str) -> DataFrame:
@@ -119,7 +121,7 @@ def prepare_corpus_safe_ids(spark: SparkSession, data_dir: str, output: str | No
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared examples per split and introvert/extravert label."""
-    corpus = build_corpus(spark, data_dir).select("split", "mbti")
+    corpus = build_corpus(spark, data_dir, with_row_index=False).select("split", "mbti")
     return (labels.encode_axis_label(corpus, "ie")
             .groupBy("split", "label").agg(F.count(F.lit(1)).alias("n_rows")))
 
@@ -138,7 +140,7 @@ def encode_all_axes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_balance_by_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class balance of each personality axis in train and test."""
-    corpus = labels.encode_all_axes(build_corpus(spark, data_dir).select("split", "mbti"))
+    corpus = labels.encode_all_axes(build_corpus(spark, data_dir, with_row_index=False).select("split", "mbti"))
     stacked = corpus.select("split", F.explode(F.array(*[
         F.struct(F.lit(a).alias("axis"), F.col(a).alias("v")) for a in ("ie", "sn", "tf", "jp")
     ])).alias("a")).select("split", "a.axis", "a.v")
@@ -150,7 +152,7 @@ def label_balance_by_axis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_share_by_question(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per question and split, the share of extravert labels."""
-    corpus = labels.encode_axis_label(build_corpus(spark, data_dir).select("q_number", "split", "mbti"))
+    corpus = labels.encode_axis_label(build_corpus(spark, data_dir, with_row_index=False).select("q_number", "split", "mbti"))
     return (corpus.where(F.col("label").isNotNull())
             .groupBy("q_number", "split")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("label").alias("share_one")))
@@ -158,7 +160,7 @@ def label_share_by_question(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def respondent_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per re-keyed respondent, rows sent to train and to test."""
-    corpus = build_corpus(spark, data_dir).select("phase", "user_id", "variant", "split")
+    corpus = build_corpus(spark, data_dir, with_row_index=False).select("phase", "user_id", "variant", "split")
     return corpus.groupBy("phase", "user_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum((F.col("split") == "train").cast("long")).alias("n_train"),

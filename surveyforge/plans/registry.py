@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import audit_jobs, metric_jobs, prepare_jobs
+from . import audit_jobs, encode_jobs, metric_jobs, prepare_jobs
 
 JOBS = {
     name: getattr(prepare_jobs, name)
@@ -33,3 +33,11 @@ JOBS.update({
         "approx_daily_respondents", "ingest_answers", "validation_report", "merge_answer_loads",
     ]
 })
+JOBS.update({
+    name: getattr(encode_jobs, name)
+    for name in [
+        "validate_vocab", "tokenize_corpus", "pad_sequences", "truncate_sequences", "padding_waste",
+        "token_length_stats", "token_length_quantiles", "unknown_token_rate", "oov_words",
+        "build_examples", "assign_batches",
+    ]
+})

@@ -17,8 +17,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "surveyforge",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, ANSI, AQE on, UI off."""
+                  shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, ANSI, AQE on, UI off.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local
+    runs); padded example tables are wide, so the local default of 1g is
+    too small to collect them.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -29,6 +35,8 @@ def build_session(master: str = "local[*]", app_name: str = "surveyforge",
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
