@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import audit_jobs, encode_jobs, metric_jobs, prepare_jobs
+from . import audit_jobs, encode_jobs, metric_jobs, model_jobs, prepare_jobs
 
 JOBS = {
     name: getattr(prepare_jobs, name)
@@ -41,3 +41,10 @@ JOBS.update({
         "build_examples", "assign_batches",
     ]
 })
+JOBS.update({
+    name: getattr(model_jobs, name)
+    for name in [
+        "fit_ie_classifier", "fit_axis_classifiers", "train_and_validate", "score_corpus",
+        "predict_respondent_type", "fit_frozen_head",
+    ]
+})
