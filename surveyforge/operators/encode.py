@@ -7,8 +7,9 @@ Scale notes:
 * Token ids are computed in one narrow stage (no shuffle); only the padded
   width needs a per-split maximum, a one-row-per-split aggregate that is
   broadcast back.
-* Ids are stored unpadded and padded last, since one long text widens the
-  padded arrays of its whole split.
+* Ids are stored unpadded, with the width of their split, and padded last
+  (when read), since one long text widens the padded arrays of its whole
+  split; the padded grid is never written or read in column batches.
 * Batches come from a seeded hash order numbered with the bucketed
   distributed ordinal, so no task holds a whole epoch and split.
 """
@@ -95,19 +96,29 @@ def truncate(df: DataFrame, vocab: Vocabulary, max_length: int, col: str = "inpu
     return df.withColumn(col, cut).withColumn("n_tokens", F.size(col).cast("int"))
 
 
-def pad_per_group(df: DataFrame, pad_id: int, by: Sequence[str] = ("split",), col: str = "input_ids") -> DataFrame:
-    """Right-pad ``col`` to the longest sequence of each group; add attention mask and segment ids."""
+def with_group_width(df: DataFrame, by: Sequence[str] = ("split",), col: str = "input_ids",
+                     out: str = "width") -> DataFrame:
+    """Add ``out``: the longest ``col`` of the row's group (a one-row-per-group aggregate, broadcast)."""
     by = list(by)
-    widths = df.groupBy(*by).agg(F.max(F.size(col)).alias("_width"))
+    widths = df.groupBy(*by).agg(F.max(F.size(col)).cast("int").alias(out))
     # One row per group (a split): a bounded broadcast.
-    joined = df.join(F.broadcast(widths), by, "inner")
+    return df.join(F.broadcast(widths), by, "inner")
+
+
+def pad_to_width(df: DataFrame, pad_id: int, col: str = "input_ids", width: str = "width") -> DataFrame:
+    """Right-pad ``col`` to ``width`` ids; add attention mask and all-zero segment ids; drop ``width``."""
     n = F.size(col)
-    pad = F.col("_width") - n
-    return (joined
+    pad = F.col(width) - n
+    return (df
             .withColumn("attention_mask", F.concat(F.array_repeat(F.lit(1), n), F.array_repeat(F.lit(0), pad)))
             .withColumn(col, F.concat(F.col(col), F.array_repeat(F.lit(pad_id), pad)))
-            .withColumn("token_type_ids", F.array_repeat(F.lit(0), F.col("_width")))
-            .drop("_width"))
+            .withColumn("token_type_ids", F.array_repeat(F.lit(0), F.col(width)))
+            .drop(width))
+
+
+def pad_per_group(df: DataFrame, pad_id: int, by: Sequence[str] = ("split",), col: str = "input_ids") -> DataFrame:
+    """Right-pad ``col`` to the longest sequence of each group; add attention mask and segment ids."""
+    return pad_to_width(with_group_width(df, by, col, "_width"), pad_id, col, "_width")
 
 
 def assign_batches(df: DataFrame, key: str = "row_index", by: Sequence[str] = ("split",),

@@ -119,20 +119,28 @@ EXAMPLE_COLUMNS = ["phase", "variant", "row_pos", "split", "row_index", "input_i
                    "attention_mask", "label"]
 
 
+STORED_EXAMPLE_COLUMNS = ["phase", "variant", "row_pos", "split", "row_index", "input_ids", "width", "label"]
+
+
 def build_examples_plan(spark: SparkSession, data_dir: str, axis: str = "ie") -> DataFrame:
-    """The examples plan (not written): labelled, tokenized and padded corpus rows."""
+    """Labelled, tokenized corpus rows with unpadded ids and the padded width of their split."""
     vocab = vocabulary(spark, data_dir)
     rows = tokenized_corpus(spark, data_dir, vocab).withColumn("label", tx.axis_label(F.col("mbti"), axis))
     rows = rows.where(F.col("label").isNotNull())
-    return encode.pad_per_group(rows, vocab.pad_id).select(*EXAMPLE_COLUMNS)
+    return encode.with_group_width(rows).select(*STORED_EXAMPLE_COLUMNS)
 
 
 def build_examples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Model-ready examples for the introvert/extravert label, written as a table."""
-    examples = build_examples_plan(spark, data_dir)
+    """Model-ready examples for the introvert/extravert label, written as a table.
+
+    The table stores each example's ids unpadded together with its split's
+    width; the returned examples are padded to that width as they are read.
+    """
+    vocab = vocabulary(spark, data_dir)
     target = output or scratch_path(spark, "examples")
-    examples.write.mode("errorifexists").partitionBy("split").parquet(target)
-    return spark.read.parquet(target).select(*EXAMPLE_COLUMNS)
+    build_examples_plan(spark, data_dir).write.mode("errorifexists").partitionBy("split").parquet(target)
+    stored = spark.read.parquet(target).select(*STORED_EXAMPLE_COLUMNS)
+    return encode.pad_to_width(stored, vocab.pad_id).select(*EXAMPLE_COLUMNS)
 
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
