@@ -36,18 +36,19 @@ def rank_within_groups(df: DataFrame, by: Sequence[str], order: Sequence[str],
 
     ``block`` must be non-decreasing in ``order`` inside a group; each (group, block)
     is ranked on its own, so a block must be small enough for one task. Rows tied
-    on ``order`` get adjacent positions in an arbitrary order. Null group keys
-    form their own group.
+    on ``order`` get adjacent positions in an arbitrary order. Rows with a null
+    group key or block are dropped.
+
+    The offsets join on the plain (group, block) columns, so the rows are
+    shuffled once: the window inside each block reuses the join's partitioning.
     """
     blk = [f"_blk{i}" for i in range(len(block))]
-    tagged = df.select("*", *[b.alias(n) for b, n in zip(block, blk)])
-    counts = tagged.groupBy(*by, *blk).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy(*blk).rowsBetween(Window.unboundedPreceding, -1)
     keys = [*by, *blk]
-    offsets = counts.select(*[F.col(k).alias(f"_o{k}") for k in keys],
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    cond = [tagged[k].eqNullSafe(offsets[f"_o{k}"]) for k in keys]
-    joined = tagged.join(offsets, cond, "inner").drop(*[f"_o{k}" for k in keys])
+    tagged = df.select("*", *[b.alias(n) for b, n in zip(block, blk)]).dropna(subset=keys)
+    counts = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*by).orderBy(*blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = tagged.join(offsets, keys, "inner")
     inside = Window.partitionBy(*keys).orderBy(*order)
     return (joined.withColumn(out, (F.row_number().over(inside) - 1 + F.col("_off")).cast("long"))
             .drop(*blk, "_off"))

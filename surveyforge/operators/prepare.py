@@ -247,18 +247,19 @@ def _rank_with_first(df: DataFrame, by: list[str], order: list[str]) -> DataFram
     """
     blocks = _rank_blocks(order)
     blk = [f"_blk{i}" for i in range(len(blocks))]
-    tagged = df.select("*", *[b.alias(n) for b, n in zip(blocks, blk)])
-    counts = (tagged.groupBy(*by, *blk)
+    keys = [*by, *blk]
+    # Group keys are non-null here (callers drop rows without a respondent), so
+    # a plain equi-join lets the window below reuse the join's partitioning.
+    tagged = df.select("*", *[b.alias(n) for b, n in zip(blocks, blk)]).dropna(subset=keys)
+    counts = (tagged.groupBy(*keys)
               .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*order)).alias("_bmin")))
     before = Window.partitionBy(*by).orderBy(*blk).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
-    keys = [*by, *blk]
     offsets = counts.select(
-        *[F.col(k).alias(f"_o{k}") for k in keys],
+        *keys,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
         F.min("_bmin").over(whole).alias("_gmin"))
-    cond = [tagged[k].eqNullSafe(offsets[f"_o{k}"]) for k in keys]
-    joined = tagged.join(offsets, cond, "inner").drop(*[f"_o{k}" for k in keys])
+    joined = tagged.join(offsets, keys, "inner")
     inside = Window.partitionBy(*keys).orderBy(*order)
     return (joined
             .withColumn("_rank", F.row_number().over(inside) - 1 + F.col("_off"))
