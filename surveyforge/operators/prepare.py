@@ -194,17 +194,28 @@ def order_by_first_seen(df: DataFrame, by: list[str] | None = None,
     by = by or ["phase"]
     order_by = order_by or ["row_pos"]
     keyed = df.where(F.col(group_by).isNotNull())
-    firsts = (keyed.groupBy(*by, group_by)
-              .agg(F.min(F.struct(*order_by)).alias("_first")))
-    firsts = firsts.select(*by, group_by, *[F.col(f"_first.{c}").alias(f"_first_{c}") for c in order_by])
-    # Aggregate joined back; the hot respondent is a skewed key that adaptive
-    # execution splits, while the right side holds one row per respondent.
-    joined = keyed.join(firsts, [*by, group_by], "inner")
+    # The first key reaches each row through the per-(respondent, block) table,
+    # so the row-level join is keyed by bounded blocks and the respondent that
+    # holds a tenth of all rows is not one join key.
+    with_first = _with_group_first(keyed, [*by, group_by], order_by)
     first_cols = [f"_first_{c}" for c in order_by]
-    out_df = global_ordinal(joined, by, [*first_cols, *order_by], out)
+    out_df = global_ordinal(with_first, by, [*first_cols, *order_by], out)
     return out_df.drop(*first_cols)
 
 
+def _with_group_first(df: DataFrame, by: list[str], order: list[str]) -> DataFrame:
+    """Add ``_first_<c>`` for each ``order`` column: the group's smallest ``order`` key."""
+    blocks = _rank_blocks(order)
+    blk = [f"_blk{i}" for i in range(len(blocks))]
+    keys = [*by, *blk]
+    tagged = df.select("*", *[b.alias(n) for b, n in zip(blocks, blk)]).dropna(subset=keys)
+    mins = tagged.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_bmin"))
+    firsts = mins.select(*keys, F.min("_bmin").over(Window.partitionBy(*by)).alias("_gmin"))
+    joined = tagged.join(firsts, keys, "inner")
+    return (joined.select("*", *[F.col(f"_gmin.{c}").alias(f"_first_{c}") for c in order])
+            .drop(*blk, "_gmin"))
+
+
 def prepare_corpus(answers: DataFrame, questions: DataFrame, n_train: int = 40,
                    id_mode: str = "last", with_row_index: bool = True) -> DataFrame:
     """The whole preparation: augment, compose, split per respondent and number each split.
