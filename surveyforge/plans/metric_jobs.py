@@ -98,3 +98,43 @@ def validate_scores(spark: SparkSession, data_dir: str, quarantine: str | None =
     target = quarantine or scratch_path(spark, "scores-quarantine")
     checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(target)
     return checked
+
+
+def question_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per epoch, split and question number: pooled loss, accuracy and exact AUC of the scores.
+
+    Scores are matched to their answer row by ``row_pos``; rows whose answer
+    has no question number are left out. Shows which questions the
+    classifier reads well. Both inputs are fact tables, so the join is left to
+    the planner; each score row matches one answer position.
+    """
+    s = tables.read_scores(spark, data_dir)
+    questions = (tables.read_answers(spark, data_dir).where(F.col("q_number").isNotNull())
+                 .groupBy("row_pos").agg(F.min("q_number").alias("q_number")))
+    scored = s.join(questions, "row_pos", "inner")
+    by = [*EPOCH_SPLIT, "q_number"]
+    acc = metrics.accuracy_and_loss(scored, by)
+    auc = metrics.exact_auc(metrics.usable(scored), by, metrics.score_column("logit"),
+                            few_groups=False).select(*by, "auc")
+    return acc.join(auc, by).select(*by, "n_rows", "accuracy", "loss", "auc")
+
+
+def paraphrase_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per epoch and split: how often an answer and its paraphrase get the same predicted class.
+
+    Each variant's prediction is class 1 when its mean logit margin (z1 - z0)
+    over its usable score rows is positive. Only answer positions scored in
+    both variants count. One aggregation per (epoch, split, row_pos) pairs
+    the variants, with no self-join.
+    """
+    u = metrics.usable(tables.read_scores(spark, data_dir))
+    margin = sc.z1(F.col("logits")) - sc.z0(F.col("logits"))
+    per = u.groupBy(*EPOCH_SPLIT, "row_pos").agg(
+        F.avg(F.when(F.col("variant") == 0, margin)).alias("m0"),
+        F.avg(F.when(F.col("variant") == 1, margin)).alias("m1"))
+    pairs = per.where(F.col("m0").isNotNull() & F.col("m1").isNotNull())
+    agree = ((F.col("m0") > 0) == (F.col("m1") > 0))
+    return pairs.groupBy(*EPOCH_SPLIT).agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.sum(agree.cast("long")).alias("n_agree"),
+        F.avg(agree.cast("double")).alias("agree_share"))

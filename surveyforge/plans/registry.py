@@ -21,7 +21,7 @@ JOBS.update({
         "accuracy_and_loss", "roc_auc", "roc_auc_margin", "roc_auc_approx", "batch_metrics",
         "epoch_metrics", "epoch_metrics_pooled", "epoch_metric_deltas", "best_epoch",
         "argmax_predictions", "confusion_counts", "single_class_batches", "metrics_by_variant",
-        "validate_scores",
+        "validate_scores", "question_metrics", "paraphrase_agreement",
     ]
 })
 JOBS.update({
