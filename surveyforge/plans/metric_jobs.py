@@ -120,21 +120,22 @@ def question_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paraphrase_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per epoch and split: how often an answer and its paraphrase get the same predicted class.
+    """Per epoch: how often an answer and its paraphrase get the same predicted class.
 
-    Each variant's prediction is class 1 when its mean logit margin (z1 - z0)
-    over its usable score rows is positive. Only answer positions scored in
-    both variants count. One aggregation per (epoch, split, row_pos) pairs
-    the variants, with no self-join.
+    The two variants of an answer belong to different (re-keyed) respondents,
+    so they may sit in different splits; they are paired by answer position
+    within an epoch. Each variant's prediction is class 1 when its mean logit
+    margin (z1 - z0) over its usable score rows is positive. One aggregation
+    per (epoch, row_pos) pairs the variants, with no self-join.
     """
     u = metrics.usable(tables.read_scores(spark, data_dir))
     margin = sc.z1(F.col("logits")) - sc.z0(F.col("logits"))
-    per = u.groupBy(*EPOCH_SPLIT, "row_pos").agg(
+    per = u.groupBy("epoch", "row_pos").agg(
         F.avg(F.when(F.col("variant") == 0, margin)).alias("m0"),
         F.avg(F.when(F.col("variant") == 1, margin)).alias("m1"))
     pairs = per.where(F.col("m0").isNotNull() & F.col("m1").isNotNull())
     agree = ((F.col("m0") > 0) == (F.col("m1") > 0))
-    return pairs.groupBy(*EPOCH_SPLIT).agg(
+    return pairs.groupBy("epoch").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.sum(agree.cast("long")).alias("n_agree"),
         F.avg(agree.cast("double")).alias("agree_share"))
