@@ -76,9 +76,14 @@ class Vocabulary:
     def unk_id(self) -> int:
         return self.ids[tk.UNK]
 
-    def pieces(self, words):
-        """Column of piece ids (no markers) for a column of word arrays."""
-        return tk.wordpiece_udf(self.broadcast, self.unk_id)(words)
+    def pieces(self, words, pinned: bool = False):
+        """Column of piece ids (no markers) for a column of word arrays.
+
+        ``pinned`` keeps the optimizer from moving the call, for example a
+        filter on it below the aggregation that made its input distinct.
+        """
+        udf = tk.wordpiece_udf(self.broadcast, self.unk_id)
+        return (udf.asNondeterministic() if pinned else udf)(words)
 
 
 def tokenize(df: DataFrame, vocab: Vocabulary, text_col: str = "text", out: str = "input_ids") -> DataFrame:

@@ -109,7 +109,9 @@ def oov_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     texts = prepare_jobs.compose_text(spark, data_dir).where(F.col("text").isNotNull())
     counts = (texts.select(F.explode(tk.split_words(F.col("text"))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    unknown = counts.where(vocab.pieces(F.array(F.col("word"))) == F.array(F.lit(vocab.unk_id)))
+    # Pinned: otherwise the filter, which reads only the grouping column, is
+    # pushed below the aggregation and every word occurrence is cut.
+    unknown = counts.where(vocab.pieces(F.array(F.col("word")), pinned=True) == F.array(F.lit(vocab.unk_id)))
     top = unknown.orderBy(F.desc("n"), "word").limit(k)
     w = Window.orderBy(F.desc("n"), "word")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "word", "n")
