@@ -101,13 +101,24 @@ def _key_bucket(df: DataFrame, keys: Sequence[str], n_buckets: int | None, seed:
     return _bucket_expr(F.struct(*[F.col(k) for k in keys]), bounds, fields)
 
 
+# Largest offsets table (one row per group and bucket) that is broadcast.
+MAX_BROADCAST_OFFSETS = 200_000
+
+
 def _join_offsets(tagged: DataFrame, offsets: DataFrame, keys: list[str], few_groups: bool) -> DataFrame:
-    # With few groups the offsets table has at most MAX_BUCKETS rows per group,
-    # a bounded broadcast. With many groups its size grows with the data, so the
-    # join strategy is left to the planner and adaptive execution, which
-    # broadcast it only when its measured size is under the threshold.
-    right = F.broadcast(offsets) if few_groups else offsets
-    return tagged.join(right, keys, "inner")
+    """Join per-bucket offsets back to the rows.
+
+    With few groups the offsets table has at most MAX_BUCKETS rows per group;
+    it is counted (a small job over an aggregated table) and broadcast only
+    when within MAX_BROADCAST_OFFSETS rows. Otherwise, and whenever there are
+    many groups, the join strategy is left to the planner and adaptive
+    execution, which broadcast only by measured size.
+    """
+    if few_groups:
+        offsets = offsets.persist()
+        if offsets.count() <= MAX_BROADCAST_OFFSETS:
+            return tagged.join(F.broadcast(offsets), keys, "inner")
+    return tagged.join(offsets, keys, "inner")
 
 
 def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[str], weight: str, out: str,

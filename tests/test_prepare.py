@@ -165,3 +165,28 @@ def test_preparation_plan_has_no_python_and_no_single_partition_window(spark, da
     plan = prepare_jobs.build_corpus(spark, f"{data_root}/odd")._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     assert "SinglePartition" not in plan
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 2]), st.one_of(st.none(), st.sampled_from([1, 1, 1, 2, 3]))),
+                min_size=1, max_size=120),
+       st.integers(1, 5))
+def test_split_matches_a_brute_force(spark, rows, n_train):
+    # Made-up rows with one hot respondent (id 1), null ids and two phases, in shuffled positions.
+    spec = [(ph, (i * 37) % 1009, uid, 1, "Yes", "a", "p", "ENFP") for i, (ph, uid) in enumerate(rows)]
+    df = answers(spark, spec)
+    one = prepare.split_per_group(df.where("phase = 1"), n_train=n_train)
+    got = {r.row_pos: r.split for r in prepare.append_train_only(one, df.where("phase = 2")).collect()}
+    want = {}
+    for uid in {u for ph, u in rows if u is not None}:
+        pos = sorted(rp for ph, rp, u, *_ in spec if u == uid and ph == 1)
+        want.update({p: "train" if k < n_train else "test" for k, p in enumerate(pos)})
+    want.update({rp: "train" for ph, rp, u, *_ in spec if ph == 2 and u is not None})
+    assert got == want
+    augmented = prepare.augment_with_paraphrases(df)
+    assert augmented.count() == 2 * len(rows)
+    assert augmented.where("variant = 1").count() == len(rows)
