@@ -102,10 +102,15 @@ def truncate(df: DataFrame, vocab: Vocabulary, max_length: int, col: str = "inpu
 
 
 def with_group_width(df: DataFrame, by: Sequence[str] = ("split",), col: str = "input_ids",
-                     out: str = "width") -> DataFrame:
-    """Add ``out``: the longest ``col`` of the row's group (a one-row-per-group aggregate, broadcast)."""
+                     out: str = "width", length: str | None = None) -> DataFrame:
+    """Add ``out``: the longest ``col`` of the row's group (a one-row-per-group aggregate, broadcast).
+
+    ``length`` names a column that already holds each row's length, so the
+    widths read that small column instead of the arrays.
+    """
     by = list(by)
-    widths = df.groupBy(*by).agg(F.max(F.size(col)).cast("int").alias(out))
+    n = F.col(length) if length else F.size(col)
+    widths = df.groupBy(*by).agg(F.max(n).cast("int").alias(out))
     # One row per group (a split): a bounded broadcast.
     return df.join(F.broadcast(widths), by, "inner")
 
@@ -121,9 +126,14 @@ def pad_to_width(df: DataFrame, pad_id: int, col: str = "input_ids", width: str
             .drop(width))
 
 
-def pad_per_group(df: DataFrame, pad_id: int, by: Sequence[str] = ("split",), col: str = "input_ids") -> DataFrame:
-    """Right-pad ``col`` to the longest sequence of each group; add attention mask and segment ids."""
-    return pad_to_width(with_group_width(df, by, col, "_width"), pad_id, col, "_width")
+def pad_per_group(df: DataFrame, pad_id: int, by: Sequence[str] = ("split",), col: str = "input_ids",
+                  length: str | None = None) -> DataFrame:
+    """Right-pad ``col`` to the longest sequence of each group; add attention mask and segment ids.
+
+    ``df`` is read twice (widths, then rows), so pass a written table rather
+    than a plan that computes the ids.
+    """
+    return pad_to_width(with_group_width(df, by, col, "_width", length), pad_id, col, "_width")
 
 
 def assign_batches(df: DataFrame, key: str = "row_index", by: Sequence[str] = ("split",),

@@ -47,17 +47,31 @@ def tokenized_corpus(spark: SparkSession, data_dir: str, vocab: encode.Vocabular
     return encode.tokenize(corpus, vocab)
 
 
+def tokenized_table(spark: SparkSession, data_dir: str, vocab: encode.Vocabulary,
+                    output: str | None = None) -> DataFrame:
+    """Write the tokenized corpus (ids unpadded, with ``n_tokens``) once and return the written table.
+
+    Padding reads its input twice (per-split widths, then rows); reading a
+    written table keeps the tokenizer to one run.
+    """
+    rows = tokenized_corpus(spark, data_dir, vocab)
+    target = output or scratch_path(spark, "tokenized")
+    rows.write.mode("errorifexists").partitionBy("split").parquet(target)
+    return spark.read.parquet(target).select(*rows.columns)
+
+
 def pad_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus ids right-padded to the longest sequence of each split."""
     vocab = vocabulary(spark, data_dir)
-    return encode.pad_per_group(tokenized_corpus(spark, data_dir, vocab), vocab.pad_id).select(*PAD_COLUMNS)
+    table = tokenized_table(spark, data_dir, vocab)
+    return encode.pad_per_group(table, vocab.pad_id, length="n_tokens").select(*PAD_COLUMNS)
 
 
 def truncate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """As pad_sequences with sequences first cut to 64 ids, keeping the end marker."""
     vocab = vocabulary(spark, data_dir)
-    cut = encode.truncate(tokenized_corpus(spark, data_dir, vocab), vocab, MAX_LENGTH)
-    return encode.pad_per_group(cut, vocab.pad_id).select(*PAD_COLUMNS)
+    cut = encode.truncate(tokenized_table(spark, data_dir, vocab), vocab, MAX_LENGTH)
+    return encode.pad_per_group(cut, vocab.pad_id, length="n_tokens").select(*PAD_COLUMNS)
 
 
 def padding_waste(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,28 +135,28 @@ EXAMPLE_COLUMNS = ["phase", "variant", "row_pos", "split", "row_index", "input_i
                    "attention_mask", "label"]
 
 
-STORED_EXAMPLE_COLUMNS = ["phase", "variant", "row_pos", "split", "row_index", "input_ids", "width", "label"]
+STORED_EXAMPLE_COLUMNS = ["phase", "variant", "row_pos", "split", "row_index", "input_ids", "n_tokens", "label"]
 
 
 def build_examples_plan(spark: SparkSession, data_dir: str, axis: str = "ie") -> DataFrame:
-    """Labelled, tokenized corpus rows with unpadded ids and the padded width of their split."""
+    """Labelled, tokenized corpus rows with unpadded ids and their length."""
     vocab = vocabulary(spark, data_dir)
     rows = tokenized_corpus(spark, data_dir, vocab).withColumn("label", tx.axis_label(F.col("mbti"), axis))
-    rows = rows.where(F.col("label").isNotNull())
-    return encode.with_group_width(rows).select(*STORED_EXAMPLE_COLUMNS)
+    return rows.where(F.col("label").isNotNull()).select(*STORED_EXAMPLE_COLUMNS)
 
 
 def build_examples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Model-ready examples for the introvert/extravert label, written as a table.
 
-    The table stores each example's ids unpadded together with its split's
-    width; the returned examples are padded to that width as they are read.
+    The table stores each example's ids unpadded with their length; the
+    returned examples are padded to the longest sequence of their split as
+    they are read, the widths coming from the small length column.
     """
     vocab = vocabulary(spark, data_dir)
     target = output or scratch_path(spark, "examples")
     build_examples_plan(spark, data_dir).write.mode("errorifexists").partitionBy("split").parquet(target)
     stored = spark.read.parquet(target).select(*STORED_EXAMPLE_COLUMNS)
-    return encode.pad_to_width(stored, vocab.pad_id).select(*EXAMPLE_COLUMNS)
+    return encode.pad_per_group(stored, vocab.pad_id, length="n_tokens").select(*EXAMPLE_COLUMNS)
 
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
