@@ -139,3 +139,26 @@ def paraphrase_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_pairs"),
         F.sum(agree.cast("long")).alias("n_agree"),
         F.avg(agree.cast("double")).alias("agree_share"))
+
+
+def respondent_vote_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per epoch and split: how often a respondent's majority vote of answer predictions is right.
+
+    Scores are matched to their answer row by ``row_pos`` to find the
+    respondent (phase, user_id); rows without a respondent are left out. A
+    respondent's predicted class is 1 when at least half of their usable
+    score rows predict 1, and their true class is 1 when at least half of
+    their labels are 1. The per-respondent sums are partial aggregates, so a
+    respondent with a tenth of all rows is summed map-side.
+    """
+    s = metrics.usable(tables.read_scores(spark, data_dir))
+    who = (tables.read_answers(spark, data_dir).where(F.col("user_id").isNotNull())
+           .groupBy("row_pos").agg(F.min("phase").alias("phase"), F.min("user_id").alias("user_id")))
+    rows = s.join(who, "row_pos", "inner").select(
+        *EPOCH_SPLIT, "phase", "user_id", "label", sc.prediction(F.col("logits")).alias("pred"))
+    per = rows.groupBy(*EPOCH_SPLIT, "phase", "user_id").agg(F.avg("label").alias("l"), F.avg("pred").alias("p"))
+    right = (F.col("p") >= 0.5) == (F.col("l") >= 0.5)
+    return per.groupBy(*EPOCH_SPLIT).agg(
+        F.count(F.lit(1)).alias("n_respondents"),
+        F.sum(right.cast("long")).alias("n_correct"),
+        F.avg(right.cast("double")).alias("accuracy"))

@@ -22,6 +22,7 @@ JOBS.update({
         "epoch_metrics", "epoch_metrics_pooled", "epoch_metric_deltas", "best_epoch",
         "argmax_predictions", "confusion_counts", "single_class_batches", "metrics_by_variant",
         "validate_scores", "question_metrics", "paraphrase_agreement",
+        "respondent_vote_accuracy",
     ]
 })
 JOBS.update({
