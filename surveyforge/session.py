@@ -47,12 +47,20 @@ def build_session(master: str = "local[*]", app_name: str = "surveyforge",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a private one only if none is configured."""
+    """Return the shared checkpoint folder, setting a private one only if none is configured.
+
+    The private folder is for local runs only; on a cluster the setting must
+    name a shared file system.
+    """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         current = current.get() if current.isDefined() else None
     if not current:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach; "
+                             f"a local temporary folder does not work on {master}")
         current = tempfile.mkdtemp(prefix="surveyforge-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, current)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
