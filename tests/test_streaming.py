@@ -1,7 +1,6 @@
 """Stream operators on small made-up arrivals, checked against a brute force over all rows."""
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
