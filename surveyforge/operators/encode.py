@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions import tokens as tk
 from .ordinal import global_ordinal
+from .partitioning import spread
 
 # Largest vocabulary shipped to executors; a WordPiece vocabulary is tens of
 # thousands of entries, so anything beyond this is not a vocabulary.
@@ -87,7 +88,12 @@ class Vocabulary:
 
 
 def tokenize(df: DataFrame, vocab: Vocabulary, text_col: str = "text", out: str = "input_ids") -> DataFrame:
-    """Add ``out`` = [CLS] + piece ids + [SEP] (no truncation, no padding) and ``n_tokens``."""
+    """Add ``out`` = [CLS] + piece ids + [SEP] (no truncation, no padding) and ``n_tokens``.
+
+    Cutting words is the costly part, so the rows are first spread over every
+    core when they arrive in fewer partitions.
+    """
+    df = spread(df)
     ids = F.concat(F.array(F.lit(vocab.ids[tk.CLS])), vocab.pieces(tk.split_words(F.col(text_col))),
                    F.array(F.lit(vocab.ids[tk.SEP])))
     return df.withColumn(out, ids).withColumn("n_tokens", F.size(out).cast("int"))
