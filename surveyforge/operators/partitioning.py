@@ -20,7 +20,15 @@ def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     With ``keys`` the rows are hash-partitioned on them (keys unique per row,
     so no key is hot); without, they are dealt round-robin, which Spark makes
     repeatable on a retried task by sorting each input partition first.
+
+    Counting partitions plans the query, and adaptive execution runs the
+    broadcast and shuffle stages below it to do so. Pass a plan that is
+    narrow over its scan (a written table, lookups joined by broadcast), as
+    the jobs here do; a plan ending in a shuffle already has the shuffle's
+    partition count and needs no spreading. Streams pass through unchanged.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
