@@ -93,6 +93,29 @@ def respondent_size_histogram(answers: DataFrame, n_train: int = 40) -> DataFram
             .withColumn("no_test", F.col("n_rows") <= n_train))
 
 
+def respondent_completeness(answers: DataFrame, n_sheet: int) -> DataFrame:
+    """Per respondent, how much of a sheet of ``n_sheet`` questions they answered.
+
+    One row per (phase, user_id) with a non-null id: ``n_rows`` (repeats
+    included), ``n_questions`` (distinct question numbers within 1..n_sheet),
+    ``n_unanswered`` (sheet questions they never reached), ``n_out_of_range``
+    (rows whose number is null or outside the sheet, which match no question)
+    and ``n_missing_answer`` (rows without an answer text). The distinct count
+    is combined map-side, so a respondent with a third of all rows holds at
+    most ``n_sheet`` numbers per task before the shuffle.
+    """
+    on_sheet = F.col("q_number").between(1, n_sheet)
+    per = (answers.where(F.col("user_id").isNotNull())
+           .groupBy("phase", "user_id")
+           .agg(F.count(F.lit(1)).alias("n_rows"),
+                F.count_distinct(F.when(on_sheet, F.col("q_number"))).alias("n_questions"),
+                F.sum(F.when(on_sheet, 0).otherwise(1)).cast("long").alias("n_out_of_range"),
+                F.sum(F.col("answer").isNull().cast("long")).alias("n_missing_answer")))
+    return per.select("phase", "user_id", "n_rows", "n_questions",
+                      (F.lit(n_sheet).cast("long") - F.col("n_questions")).alias("n_unanswered"),
+                      "n_out_of_range", "n_missing_answer")
+
+
 def question_answer_counts(answers: DataFrame) -> DataFrame:
     return answers.groupBy("phase", "q_number").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_respondents"),

@@ -49,6 +49,13 @@ def question_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.read_answers(spark, data_dir).select("phase", "q_number", "user_id", "answer"))
 
 
+def respondent_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per respondent, questions of the sheet answered and unanswered, rows off the sheet, blank answers."""
+    n_sheet = tables.read_questions(spark, data_dir).count()
+    return quality.respondent_completeness(
+        tables.read_answers(spark, data_dir).select("phase", "user_id", "q_number", "answer"), n_sheet)
+
+
 def answer_length_by_question(spark: SparkSession, data_dir: str) -> DataFrame:
     """Character length of free-text answers per question."""
     return quality.answer_length_by_question(

@@ -29,7 +29,8 @@ JOBS.update({
     name: getattr(audit_jobs, name)
     for name in [
         "dedupe_answers", "mbti_code_audit", "respondent_label_conflicts", "question_sheet_audit",
-        "respondent_size_histogram", "question_answer_counts", "answer_length_by_question",
+        "respondent_size_histogram", "question_answer_counts", "respondent_completeness",
+        "answer_length_by_question",
         "paraphrase_overlap", "shared_answer_texts", "late_loads", "top_respondents",
         "approx_daily_respondents", "ingest_answers", "validation_report", "merge_answer_loads",
     ]

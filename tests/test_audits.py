@@ -62,3 +62,20 @@ def test_newer_load_replaces_older(spark):
     audit_jobs.merge_loads(new, target)
     got = audit_jobs.merge_loads(old, target).collect()
     assert [r["answer"] for r in got] == ["new"]
+
+
+def test_respondent_completeness_counts_sheet_questions_and_odd_rows(spark):
+    from surveyforge.operators import quality
+
+    rows = [
+        (1, 7, 1, "a"), (1, 7, 1, "a"), (1, 7, 2, None), (1, 7, 0, "x"), (1, 7, 4, "y"), (1, 7, None, "z"),
+        (1, None, 1, "no id"), (2, 7, 3, "other phase"),
+    ] + [(1, 9, q % 3 + 1, "hot") for q in range(300)]
+    df = spark.createDataFrame(rows, "phase int, user_id bigint, q_number bigint, answer string")
+    got = {(r.phase, r.user_id): tuple(r)[2:] for r in quality.respondent_completeness(df, 3).collect()}
+    # n_rows, n_questions, n_unanswered, n_out_of_range, n_missing_answer
+    assert got == {
+        (1, 7): (6, 2, 1, 3, 1),
+        (2, 7): (1, 1, 2, 0, 0),
+        (1, 9): (300, 3, 0, 0, 0),
+    }
