@@ -30,6 +30,17 @@ def test_golden_token_ids(spark):
     assert got == [[2, 5, 6, 7, 8, 9, 10, 3], [2, 11, 12, 3], [2, 1, 3], [2, 3], [2, 5, 6, 3]]
 
 
+def test_one_partition_input_is_tokenized_on_every_core_with_the_same_ids(spark):
+    vocab = encode.Vocabulary(vocab_df(spark))
+    texts = ["Tea? Yes, warmth", "좋아요", "warmer", "", None] * 40
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, text string").coalesce(1)
+    out = encode.tokenize(df, vocab)
+    assert out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    got = {r.k: r.input_ids for r in out.collect()}
+    want = {r.k: r.input_ids for r in encode.tokenize(df.repartition(3), vocab).collect()}
+    assert len(got) == len(texts) and got == want
+
+
 def test_overlong_word_is_one_unknown(spark):
     assert ids_of(spark, ["tea" * 34]) == [[2, 1, 3]]
 
