@@ -32,8 +32,8 @@ from surveyforge.llm.workers import arrow_worker
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_PIECE = 256
-#: Bytes of distinct pieces, or tokens of distinct runs, that one query takes: about 100 MB of rows.
-QUERY_SIZE = 400_000
+#: Bytes of distinct pieces, or tokens of distinct runs, that one query takes: about 40 MB of rows.
+QUERY_SIZE = 150_000
 
 ENCODE = """
 WITH RECURSIVE steps(place, upto, token, piece, done) AS (

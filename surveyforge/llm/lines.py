@@ -27,6 +27,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 #: Lines of fewer words (headings, list marks, closing brackets) are never removed.
 MIN_WORDS = 5
+WHITE_SPACE = " \t\r\x0b\x0c"
 #: Shingles are counted in so many buckets; a bucket's count stands for the rarity of its shingles.
 BUCKETS = 1 << 16
 
@@ -37,11 +38,11 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def shingles(line: Column) -> Column:
-    """Distinct hashes of the line's runs of SHINGLE_WORDS words, or of a shorter line as a whole."""
-    words = F.filter(F.split(F.lower(line), r"[\x09-\x0D\x20]+"), lambda w: w != "")
-    return bound(F.transform(words, lambda w: F.xxhash64(w)), lambda w: F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(w) - SHINGLE_WORDS, F.lit(0))),
-        lambda at: F.xxhash64(*[F.get(w, at + k) for k in range(SHINGLE_WORDS)]))))
+    """Hashes of the line's runs of SHINGLE_WORDS words, or of a shorter line as a whole."""
+    words = F.split(F.btrim(F.lower(line), F.lit(WHITE_SPACE)), f"[{WHITE_SPACE}]+")
+    return bound(F.transform(words, lambda w: F.xxhash64(w)), lambda w: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(1))),
+        lambda at: F.xxhash64(F.slice(w, at, F.lit(SHINGLE_WORDS)))))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def shingle_rarity(lines: DataFrame) -> Column:
 
 def prefix(line: Column, rarity: Column) -> Column:
     """Size of the line's set, and as many of its rarest shingles as any match must share one of."""
-    ranked = F.sort_array(F.transform(shingles(line), lambda s: F.shiftleft(
+    ranked = F.sort_array(F.transform(F.array_distinct(shingles(line)), lambda s: F.shiftleft(
         F.get(rarity, F.pmod(s, F.lit(BUCKETS)).cast("int")), 52) + F.shiftrightunsigned(s, 12)))
     return bound(ranked, lambda r: F.struct(F.size(r).alias("size"), F.slice(
         r, F.lit(1), F.size(r) - F.ceil(F.size(r) * SIMILARITY).cast("int") + 1).alias("rarest")))
@@ -101,10 +102,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = written(lines.select("at", *same, prefix(F.col("line"), rarity).alias("prefix"))
                      .groupBy("a", "b").agg(F.min("at").alias("at"), F.first("prefix").alias("prefix")))
 
-    posted = firsts.select("at", F.col("prefix.size").alias("size"), F.posexplode("prefix.rarest").alias("place", "shingle"))
+    # Most shingles are in one line only. They are dropped while a row is still three numbers.
+    posted = firsts.select("a", F.posexplode("prefix.rarest").alias("place", "shingle"))
     shared = posted.groupBy("shingle").count().where("count > 1").select("shingle")
-    postings = written(posted.join(shared, "shingle"))
-    sets = written(lines.join(postings.select("at").distinct(), "at").select("at", shingles(F.col("line")).alias("shingles")))
+    postings = written(posted.join(shared, "shingle").join(firsts.select("a", "at", "prefix.size"), "a")
+                       .select("shingle", "at", "size", "place"))
+    sets = written(lines.join(postings.select("at").distinct(), "at")
+                   .select("at", F.array_distinct(shingles(F.col("line"))).alias("shingles")))
 
     earliest = postings.groupBy("shingle").agg(F.min(F.struct("at", "size", "place")).alias("e")).select("shingle", "e.*")
     matched = written(matching(candidates(earliest, postings), sets))

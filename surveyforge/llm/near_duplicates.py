@@ -9,9 +9,12 @@ under the values of its signature coordinates. Two signatures that agree in
 long lists of frequent values are skipped. Agreement is then counted over the
 whole signatures, and every link is confirmed on the full shingle sets.
 
-A long list would hold a quadratic number of pairs. Its members are first
-compared with the list's smallest document alone. Whatever that connects needs
-no further pair: only documents of different components are compared afterwards.
+A long list would hold a quadratic number of pairs, so two bounds come before any
+pair. Shingles that no other posted document has cannot be shared, which caps the
+similarity of a document to all others. And the members of a list are first
+compared with its most typical document alone, the one with the fewest shingles
+of its own. Whatever that connects needs no further pair: afterwards only
+documents of different components are compared, if their caps allow a link.
 A link of similarity 0.75 is missed with a probability of about one in 100,000.
 """
 
@@ -102,22 +105,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("class_id", F.arrow_udf(shingle_set, "array<bigint>")("text").alias("shingles")))
     signed = sets.join(first, "class_id")
 
-    lists = postings.groupBy("value").agg(F.min("class_id").alias("a"))
-    stars = (postings.join(lists, "value").where("a < class_id")
-             .select("a", F.col("class_id").alias("b")).distinct())
+    posted = written(postings.join(shareable(sets), "class_id"))
+    pivots = (posted.groupBy("value").agg(F.count("*").alias("n"), F.min(F.struct("own", "class_id", "size")).alias("p"))
+              .where("n > 1").select("value", "p.*"))
+    stars = candidates(pivots, posted, F.col("l.class_id") != F.col("r.class_id"))
     links = written(confirmed(stars, signed))
     parts = connected_components(links)
 
-    placed = (postings.join(parts, postings.class_id == parts.node, "left")
-              .select("value", "class_id", F.coalesce("component", "class_id").alias("part")))
-    open_lists = (placed.groupBy("value")
-                  .agg(F.min("class_id").alias("a"), F.min("part").alias("low"), F.max("part").alias("high"))
-                  .where("low < high").select("value", "a"))
-    rest = placed.join(open_lists, "value").where("class_id > a").select("value", "class_id", "part")
-    left, right = rest.alias("l"), rest.alias("r")
-    crossing = (left.join(right, (F.col("l.value") == F.col("r.value")) & (F.col("l.part") < F.col("r.part")))
-                .select(F.least("l.class_id", "r.class_id").alias("a"),
-                        F.greatest("l.class_id", "r.class_id").alias("b")).distinct())
+    placed = (posted.join(parts, posted.class_id == parts.node, "left")
+              .select("value", "values", "class_id", "size", "own", F.coalesce("component", "class_id").alias("part")))
+    open_lists = (placed.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+                  .where("low < high").select("value"))
+    rest = (placed.join(open_lists, "value")
+            .join(pivots.select("value", F.col("class_id").alias("pivot")), "value").where("class_id != pivot"))
+    # Two documents share many values; their pair is made under the first one only.
+    first = F.array_min(F.array_intersect("l.values", "r.values")) == F.col("l.value")
+    crossing = candidates(rest, rest, (F.col("l.part") < F.col("r.part")) & first)
     more = written(confirmed(crossing, signed))
     parts = connected_components(links.union(more))
 
@@ -130,7 +133,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def prefix_postings(signatures: DataFrame) -> DataFrame:
-    """Each class under the shared values among its rarest coordinates: ``value, class_id``.
+    """Each class under the shared values among its rarest coordinates: ``value, class_id, values``.
 
     Values that only one class has take up prefix places but need no posting. A
     class that shares fewer than MATCHES values with any others is left out.
@@ -142,8 +145,27 @@ def prefix_postings(signatures: DataFrame) -> DataFrame:
     return (posted.join(shared, "value").groupBy("class_id")
             .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("values"))
             .where(places > 0)
-            .select("class_id", F.explode(F.slice("values", F.lit(1), places)).alias("v"))
-            .select("v.value", "class_id"))
+            .select("class_id", F.slice("values.value", F.lit(1), places).alias("values"))
+            .select(F.explode("values").alias("value"), "class_id", "values"))
+
+
+def shareable(sets: DataFrame) -> DataFrame:
+    """``class_id, size, own``: size of each class's set, and how many of its shingles no other class has."""
+    own = (sets.select("class_id", F.explode("shingles").alias("shingle"))
+           .groupBy("shingle").agg(F.count("*").alias("n"), F.min("class_id").alias("class_id"))
+           .where("n = 1").groupBy("class_id").agg(F.count("*").alias("own")))
+    return (sets.select("class_id", F.size("shingles").alias("size")).join(own, "class_id", "left")
+            .select("class_id", "size", F.coalesce("own", F.lit(0)).alias("own")))
+
+
+def candidates(left: DataFrame, right: DataFrame, differ: Column) -> DataFrame:
+    """Distinct pairs ``a, b`` under one value whose shareable shingles are enough for a link."""
+    size = F.col("l.size") + F.col("r.size")
+    most = F.least(F.col("l.size") - F.col("l.own"), F.col("r.size") - F.col("r.own"))
+    return (left.alias("l").join(right.alias("r"), (F.col("l.value") == F.col("r.value")) & differ
+                                 & (most * (100 + SIMILARITY) >= size * SIMILARITY))
+            .select(F.least("l.class_id", "r.class_id").alias("a"), F.greatest("l.class_id", "r.class_id").alias("b"))
+            .distinct())
 
 
 def confirmed(pairs: DataFrame, signed: DataFrame) -> DataFrame:
