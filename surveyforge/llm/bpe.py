@@ -32,6 +32,8 @@ from surveyforge.llm.workers import arrow_worker
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_PIECE = 256
+#: Texts that are encoded together; more share more pieces but take more memory.
+BATCH_TEXTS = 4000
 #: Bytes of distinct pieces, or tokens of distinct runs, that one query takes: about 40 MB of rows.
 QUERY_SIZE = 150_000
 
@@ -111,6 +113,10 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """A list of token ids for each text; null and empty texts have no tokens."""
+        parts = [self.encode(texts.slice(first, BATCH_TEXTS)) for first in range(0, len(texts), BATCH_TEXTS)]
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parts])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
         data, bounds = words.text_buffers(texts)
         starts = chunk_starts(data, bounds)
         chunks = pa.LargeBinaryArray.from_buffers(

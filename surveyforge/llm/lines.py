@@ -133,9 +133,10 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A document that held nothing else keeps an empty text.
     """
-    removed = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("key").alias("removed"))
-    kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("removed", line_key(place, line)))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return (docs.join(removed.select(F.col("doc_id").alias("removed_from"), "removed"),
-                      docs["doc_id"].eqNullSafe(F.col("removed_from")), "left")
+    removed = (repeated_lines(docs).groupBy(F.col("doc_id").alias("_removed_from"))
+               .agg(F.collect_set("key").alias("_removed_keys")))
+    kept = F.filter(F.split(docs["text"], "\n"),
+                    lambda line, place: ~F.array_contains("_removed_keys", line_key(place, line)))
+    text = F.when(F.col("_removed_keys").isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
+    return (docs.join(removed, docs["doc_id"].eqNullSafe(removed["_removed_from"]), "left")
             .select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns]))

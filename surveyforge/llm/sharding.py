@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from surveyforge.llm.tables import written
 
@@ -93,4 +93,4 @@ def write_shards(docs: DataFrame, shards: int, path: str) -> None:
 def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table written to ``path`` from documents of ``schema``, with their ``shard`` and ``slot``."""
     kept = StructType([f for f in schema if f.name not in ("shard", "slot")])
-    return spark.read.schema(kept.add("slot", "long").add("shard", "int")).parquet(path)
+    return spark.read.schema(kept.add("slot", LongType()).add("shard", IntegerType())).parquet(path)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from surveyforge.llm.workers import arrow_worker
 
 #: A block closes with the document that brings it to this many ids.
 BLOCK_TOKENS = 1 << 18
+#: Words that a task remembers before it starts afresh.
+MEMORY = 300_000
 STORE = ("part int, start long, bits int, n_tokens long, packed binary, doc_ids array<long>, ends array<long>")
 
 
@@ -53,7 +56,7 @@ def unpack(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
 
 
 class Encoder:
-    """Ids of whole texts by the tokenizers library, each distinct word looked up once in a batch.
+    """Ids of whole texts by the tokenizers library, with the ids of met words remembered.
 
     The tokenizer must treat white space as a boundary and nothing more, as word
     BPE with word ends does: then a text's ids are those of its words in turn.
@@ -63,20 +66,20 @@ class Encoder:
     def __init__(self, model: tuple[str, int]):
         definition, self.end = model
         self.tokenizer = Tokenizer.from_str(definition)
+        self.known: dict[str, list[int]] = {}
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts.to_pylist()]
-        counts = [len(words) for words in split]
-        words = pa.array([word for part in split for word in part], pa.string()).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        known = [encoded.ids for first in range(0, len(distinct), 10_000)
-                 for encoded in self.tokenizer.encode_batch(distinct[first:first + 10_000], add_special_tokens=False)]
-        ids = pa.array(known, pa.list_(pa.int32())).take(words.indices)
-        bounds = ids.offsets.to_numpy()[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
-        places = np.arange(bounds[-1]) + np.repeat(np.arange(len(counts)), np.diff(bounds))
-        ended = np.full(bounds[-1] + len(counts), self.end, np.int32)
-        ended[places] = ids.values.to_numpy()[:bounds[-1]]
-        return pa.ListArray.from_arrays(pa.array(bounds + np.arange(len(bounds)), pa.int32()), pa.array(ended))
+        found = [self.ids_of((text.as_py() or "").replace("\n", " ").split(" ")) for text in texts]
+        ends = np.cumsum([0, *map(len, found)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+
+    def ids_of(self, words: list[str]) -> np.ndarray:
+        if len(self.known) > MEMORY:
+            self.known.clear()
+        new = list(set(words) - self.known.keys())
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update(zip(new, [word.ids for word in encoded]))
+        return np.array([*chain.from_iterable(map(self.known.__getitem__, words)), self.end], np.int32)
 
 
 def blocks(bits: int):

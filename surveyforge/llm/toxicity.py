@@ -16,6 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
+from surveyforge.llm.tables import written
 from surveyforge.llm.workers import arrow_worker, bounded_share
 
 WORD = r"(\p{L}[\p{L}\p{M}]*)"
@@ -103,7 +104,7 @@ def learn_toxicity(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, fea
     labelled rows, or with one class only, the model gives the share of toxic rows.
     """
     usable = labelled.where("toxic is not null").select("doc_id", "text", "toxic")
-    chosen = bounded_share(usable, ["doc_id"], documents, usable.count())
+    chosen = written(bounded_share(usable, ["doc_id"], documents, usable.count()))
     units = {unit: i for i, unit in enumerate(telling_features(chosen, features))}
     row = arrow_worker(labelled.sparkSession, training_rows, units,
                        "struct<found:array<int>,before:array<array<int>>,after:array<array<int>>>")
