@@ -15,6 +15,7 @@ reaches, and a task that is run again replaces its own output.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -30,6 +31,8 @@ from surveyforge.llm.workers import arrow_worker
 BLOCK_TOKENS = 1 << 18
 #: Words that a task remembers before it starts afresh.
 MEMORY = 300_000
+#: Texts whose new words are looked up together.
+LOOKUP_TEXTS = 500
 STORE = ("part int, start long, bits int, n_tokens long, packed binary, doc_ids array<long>, ends array<long>")
 
 
@@ -65,21 +68,27 @@ class Encoder:
 
     def __init__(self, model: tuple[str, int]):
         definition, self.end = model
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, list[int]] = {}
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        found = [self.ids_of((text.as_py() or "").replace("\n", " ").split(" ")) for text in texts]
-        ends = np.cumsum([0, *map(len, found)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
-
-    def ids_of(self, words: list[str]) -> np.ndarray:
+        found = [np.zeros(0, np.int32)]
+        for first in range(0, len(texts), LOOKUP_TEXTS):
+            part = texts.slice(first, LOOKUP_TEXTS).to_pylist()
+            found += self.ids_of([(text or "").replace("\n", " ").split(" ") for text in part])
+        ends = np.cumsum([len(ids) for ids in found])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
+
+    def ids_of(self, texts: list[list[str]]) -> list[np.ndarray]:
         if len(self.known) > MEMORY:
             self.known.clear()
-        new = list(set(words) - self.known.keys())
+        new = list(set(chain.from_iterable(texts)) - self.known.keys())
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.known.update(zip(new, [word.ids for word in encoded]))
-        return np.array([*chain.from_iterable(map(self.known.__getitem__, words)), self.end], np.int32)
+        return [np.array([*chain.from_iterable(map(self.known.__getitem__, words)), self.end], np.int32)
+                for words in texts]
 
 
 def blocks(bits: int):
