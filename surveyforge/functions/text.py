@@ -6,6 +6,8 @@ code generation; none of them trims, re-cases or normalises text.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ AXES = {"ie": (1, "I"), "sn": (2, "S"), "tf": (3, "T"), "jp": (4, "J")}
 
 # The sixteen valid four-letter codes are one letter from each pair, in this order.
 CODE_LETTERS = ("EI", "SN", "TF", "JP")
+CODES = ["".join(letters) for letters in product(*CODE_LETTERS)]
 
 
 def short_question(question: Column) -> Column:
@@ -47,10 +50,14 @@ def axis_label(mbti: Column, axis: str) -> Column:
 
 def is_valid_code(mbti: Column) -> Column:
     """True when the value is exactly one of the sixteen upper-case four-letter codes."""
-    pattern = "^" + "".join(f"[{pair}]" for pair in CODE_LETTERS) + "$"
-    return F.coalesce(mbti.rlike(pattern), F.lit(False))
+    return F.coalesce(mbti.isin(CODES), F.lit(False))
+
+
+def trimmed(text: Column) -> Column:
+    """``text`` without Unicode white space at either end."""
+    return F.regexp_replace(text, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
 
 
 def fixed_code(mbti: Column) -> Column:
     """The code after trimming white space, upper-casing and keeping four characters."""
-    return F.substring(F.upper(F.trim(mbti)), 1, 4)
+    return F.substring(F.upper(trimmed(mbti)), 1, 4)

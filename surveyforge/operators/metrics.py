@@ -56,19 +56,25 @@ def score_column(kind: str, logits: str = "logits") -> Column:
 
 
 def exact_auc(df: DataFrame, by: Sequence[str], score: Column, label: str = "label",
-              few_groups: bool = True, cut_lineage: bool = True) -> DataFrame:
+              few_groups: bool = True, cut_lineage: bool = True, small_groups: bool = False) -> DataFrame:
     """Exact ROC AUC per ``by`` group, ties counted as one half.
 
     Returns ``by`` columns, ``n_pos``, ``n_neg`` and ``auc`` (null when a group
-    lacks either class). ``few_groups=False`` when ``by`` has many values.
+    lacks either class). ``few_groups=False`` when ``by`` has many values;
+    ``small_groups=True`` when each group is small, as a mini-batch is: one window
+    per group then replaces the bucketed running sum.
     """
     by = list(by)
     per_score = (df.select(*by, score.alias("_score"), F.col(label).alias("_label"))
                  .groupBy(*by, "_score")
                  .agg(F.sum((F.col("_label") == 1).cast("long")).alias("_pos"),
                       F.sum((F.col("_label") == 0).cast("long")).alias("_neg")))
-    ranked = running_sum(per_score, by, ["_score"], "_neg", "_neg_below", few_groups=few_groups,
-                         cut_lineage=cut_lineage)
+    if small_groups:
+        below = Window.partitionBy(*by).orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
+        ranked = per_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
+    else:
+        ranked = running_sum(per_score, by, ["_score"], "_neg", "_neg_below", few_groups=few_groups,
+                             cut_lineage=cut_lineage)
     return auc_from_counts(ranked, by)
 
 
@@ -79,7 +85,7 @@ def auc_from_counts(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     wins = F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / 2.0))
     return ranked.groupBy(*by).agg(
         n_pos.alias("n_pos"), n_neg.alias("n_neg"),
-        F.when((n_pos > 0) & (n_neg > 0), wins / (n_pos * n_neg)).alias("auc"))
+        F.when((n_pos > 0) & (n_neg > 0), wins / (n_pos.cast("double") * n_neg)).alias("auc"))
 
 
 def accuracy_and_loss(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -113,7 +119,7 @@ def batch_metrics(df: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
     """Loss, accuracy and exact AUC of every mini-batch."""
     rows = usable(df)
     acc = accuracy_and_loss(rows, by)
-    auc = exact_auc(rows, by, score_column("logit"), few_groups=False).select(*by, "auc")
+    auc = exact_auc(rows, by, score_column("logit"), small_groups=True).select(*by, "auc")
     return acc.join(auc, list(by), "inner").select(*by, "n_rows", "loss", "accuracy", "auc")
 
 

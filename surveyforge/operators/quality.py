@@ -78,12 +78,11 @@ def respondent_label_conflicts(answers: DataFrame) -> DataFrame:
 def question_sheet_audit(questions: DataFrame) -> DataFrame:
     q = F.col("question")
     n_marks = (F.length(q) - F.length(F.replace(q, F.lit("?"), F.lit("")))).cast("int")
-    trimmed = F.regexp_replace(q, r"^\s+|\s+$", "")
     status = (F.when(n_marks == 0, F.lit("no_mark"))
               .when(F.instr(q, "?") == F.length(q), F.lit("short_only"))
               .otherwise(F.lit("ok")))
     return questions.select("row_pos", (F.col("row_pos") + 1).alias("q_number"), n_marks.alias("n_marks"),
-                            (q != trimmed).alias("padded"), status.alias("status"))
+                            (q != tx.trimmed(q)).alias("padded"), status.alias("status"))
 
 
 def respondent_size_histogram(answers: DataFrame, n_train: int = 40) -> DataFrame:
@@ -97,20 +96,21 @@ def respondent_completeness(answers: DataFrame, n_sheet: int) -> DataFrame:
     """Per respondent, how much of a sheet of ``n_sheet`` questions they answered.
 
     One row per (phase, user_id) with a non-null id: ``n_rows`` (repeats
-    included), ``n_questions`` (distinct question numbers within 1..n_sheet),
-    ``n_unanswered`` (sheet questions they never reached), ``n_out_of_range``
+    included), ``n_questions`` (distinct sheet questions with an answer that is not
+    blank), ``n_unanswered`` (all other sheet questions), ``n_out_of_range``
     (rows whose number is null or outside the sheet, which match no question)
-    and ``n_missing_answer`` (rows without an answer text). The distinct count
+    and ``n_missing_answer`` (rows whose answer is null or blank). The distinct count
     is combined map-side, so a respondent with a third of all rows holds at
     most ``n_sheet`` numbers per task before the shuffle.
     """
     on_sheet = F.col("q_number").between(1, n_sheet)
+    answered = F.coalesce(tx.trimmed(F.col("answer")) != "", F.lit(False))
     per = (answers.where(F.col("user_id").isNotNull())
            .groupBy("phase", "user_id")
            .agg(F.count(F.lit(1)).alias("n_rows"),
-                F.count_distinct(F.when(on_sheet, F.col("q_number"))).alias("n_questions"),
+                F.count_distinct(F.when(on_sheet & answered, F.col("q_number"))).alias("n_questions"),
                 F.sum(F.when(on_sheet, 0).otherwise(1)).cast("long").alias("n_out_of_range"),
-                F.sum(F.col("answer").isNull().cast("long")).alias("n_missing_answer")))
+                F.sum((~answered).cast("long")).alias("n_missing_answer")))
     return per.select("phase", "user_id", "n_rows", "n_questions",
                       (F.lit(n_sheet).cast("long") - F.col("n_questions")).alias("n_unanswered"),
                       "n_out_of_range", "n_missing_answer")

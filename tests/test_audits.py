@@ -75,7 +75,23 @@ def test_respondent_completeness_counts_sheet_questions_and_odd_rows(spark):
     got = {(r.phase, r.user_id): tuple(r)[2:] for r in quality.respondent_completeness(df, 3).collect()}
     # n_rows, n_questions, n_unanswered, n_out_of_range, n_missing_answer
     assert got == {
-        (1, 7): (6, 2, 1, 3, 1),
+        (1, 7): (6, 1, 2, 3, 1),
         (2, 7): (1, 1, 2, 0, 0),
         (1, 9): (300, 3, 0, 0, 0),
     }
+
+
+def test_codes_and_questions_are_trimmed_of_any_white_space(spark):
+    codes = spark.createDataFrame([("INTJ",), ("INTJ\n",), ("\tINTJ",), ("\u3000intj-A",), ("INT",), (None,)], "mbti string")
+    assert [r[0] for r in codes.select(quality.code_status(F.col("mbti"))).collect()] == [
+        "valid", "fixable", "fixable", "fixable", "invalid", "invalid"]
+    sheet = spark.createDataFrame([(0, "a?"), (1, "\u3000a?"), (2, "a? \n")], "row_pos bigint, question string")
+    assert [r.padded for r in quality.question_sheet_audit(sheet).orderBy("row_pos").collect()] == [False, True, True]
+
+
+def test_auc_of_billions_of_pairs_does_not_overflow(spark):
+    from surveyforge.operators import metrics
+
+    n = 4_000_000_000
+    counts = spark.createDataFrame([(1, n, 0, n), (1, 0, n, 0)], "epoch int, _pos bigint, _neg bigint, _neg_below bigint")
+    assert metrics.auc_from_counts(counts, ["epoch"]).first().auc == 1.0

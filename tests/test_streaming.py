@@ -64,3 +64,14 @@ def test_epoch_metric_stream_equals_the_batch_metrics(spark, tmp_path):
         assert (g.n_batches, g.n_auc_batches) == (w.n_batches, w.n_auc_batches)
         for c in ("loss", "accuracy", "auc"):
             assert (g[c] is None and w[c] is None) or abs(g[c] - w[c]) < 1e-9
+
+
+def test_rows_that_arrive_hours_late_are_kept_once(spark, tmp_path):
+    # The second load is 30 hours behind the first; the third repeats a row of it.
+    loads = [[(1, 1, 7, 40)], [(1, 2, 7, 10), (1, 3, 8, 9)], [(1, 2, 7, 10)]]
+    landing = tmp_path / "landing"
+    for i, rows in enumerate(loads):
+        land(spark, answer_rows(rows), str(landing / f"load-{i}"))
+        ans.start_label_counts(ans.read_answer_stream(spark, str(landing / "load-*" / "*.parquet")),
+                               str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    assert [r.n_rows for r in ans.read_label_counts(spark, str(tmp_path / "out")).collect()] == [3]
