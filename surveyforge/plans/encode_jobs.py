@@ -47,6 +47,12 @@ def tokenized_corpus(spark: SparkSession, data_dir: str, vocab: encode.Vocabular
     return encode.tokenize(corpus, vocab)
 
 
+def tokenized_lengths(spark: SparkSession, data_dir: str, vocab: encode.Vocabulary | None = None) -> DataFrame:
+    """As tokenized_corpus, but without numbering and writing the corpus: reports need no order."""
+    corpus = prepare_jobs.build_corpus(spark, data_dir, with_row_index=False).where(F.col("text").isNotNull())
+    return encode.tokenize(corpus, vocab or vocabulary(spark, data_dir))
+
+
 def tokenized_table(spark: SparkSession, data_dir: str, vocab: encode.Vocabulary,
                     output: str | None = None) -> DataFrame:
     """Write the tokenized corpus (ids unpadded, with ``n_tokens``) once and return the written table.
@@ -76,7 +82,7 @@ def truncate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def padding_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split, the share of the padded grid that is padding."""
-    lengths = tokenized_corpus(spark, data_dir).select("split", "n_tokens")
+    lengths = tokenized_lengths(spark, data_dir).select("split", "n_tokens")
     per = lengths.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"), F.max("n_tokens").alias("width"),
                                        F.sum("n_tokens").alias("_used"))
     n_pad = F.col("n_rows") * F.col("width") - F.col("_used")
@@ -87,7 +93,7 @@ def padding_waste(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split, the spread of unpadded sequence lengths and how many exceed 64."""
     n = F.col("n_tokens")
-    return tokenized_corpus(spark, data_dir).groupBy("split").agg(
+    return tokenized_lengths(spark, data_dir).groupBy("split").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min(n).alias("min_len"), F.max(n).alias("max_len"),
         F.avg(n).alias("mean_len"), F.sum((n > MAX_LENGTH).cast("long")).alias("n_over_64"))
 
@@ -95,7 +101,7 @@ def token_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split, approximate quartiles and upper percentiles of sequence length."""
     qs = list(QUANTILES)
-    per = tokenized_corpus(spark, data_dir).groupBy("split").agg(
+    per = tokenized_lengths(spark, data_dir).groupBy("split").agg(
         F.percentile_approx("n_tokens", qs, 10_000).alias("_v"))
     pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_v").alias("value_len"))
     return (per.select("split", F.explode(pairs).alias("p"))
@@ -105,7 +111,7 @@ def token_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_token_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split, the share of word pieces outside the vocabulary."""
     vocab = vocabulary(spark, data_dir)
-    rows = tokenized_corpus(spark, data_dir, vocab)
+    rows = tokenized_lengths(spark, data_dir, vocab)
     unk = F.size(F.filter("input_ids", lambda x: x == F.lit(vocab.unk_id)))
     per = rows.groupBy("split").agg(F.sum(F.col("n_tokens") - 2).alias("n_tokens"),
                                     F.sum(unk).cast("long").alias("n_unknown"))
