@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import tokens as tk
-from .ordinal import global_ordinal
+from .ordinal import rank_within_groups
 from .partitioning import spread
 
 # Largest vocabulary shipped to executors; a WordPiece vocabulary is tens of
@@ -142,6 +142,10 @@ def pad_per_group(df: DataFrame, pad_id: int, by: Sequence[str] = ("split",), co
     return pad_to_width(with_group_width(df, by, col, "_width", length), pad_id, col, "_width")
 
 
+# A group's shuffled rows are numbered in 2 ** SHUFFLE_BITS blocks.
+SHUFFLE_BITS = 14
+
+
 def assign_batches(df: DataFrame, key: str = "row_index", by: Sequence[str] = ("split",),
                    batch_size: int = 32, epochs: int = 4, seed: int = 42) -> DataFrame:
     """One row per epoch and example with its ``batch_id``: a fresh seeded shuffle per epoch and group.
@@ -154,6 +158,8 @@ def assign_batches(df: DataFrame, key: str = "row_index", by: Sequence[str] = ("
     by = list(by)
     rows = df.select(*by, key).withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     rows = rows.withColumn("_shuffle", F.xxhash64(F.lit(seed), F.col("epoch"), *[F.col(c) for c in by], F.col(key)))
-    numbered = global_ordinal(rows, ["epoch", *by], ["_shuffle", key], "_pos")
+    # The hash is uniform, so its leading bits cut each group into equal blocks.
+    numbered = rank_within_groups(rows, ["epoch", *by], ["_shuffle", key],
+                                  [F.shiftright("_shuffle", 64 - SHUFFLE_BITS)], "_pos")
     return numbered.select(F.col("epoch").cast("int").alias("epoch"), *by, key,
                            F.floor(F.col("_pos") / batch_size).cast("long").alias("batch_id"))

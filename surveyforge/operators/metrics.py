@@ -56,12 +56,11 @@ def score_column(kind: str, logits: str = "logits") -> Column:
 
 
 def exact_auc(df: DataFrame, by: Sequence[str], score: Column, label: str = "label",
-              few_groups: bool = True, cut_lineage: bool = True, small_groups: bool = False) -> DataFrame:
+              cut_lineage: bool = True, small_groups: bool = False) -> DataFrame:
     """Exact ROC AUC per ``by`` group, ties counted as one half.
 
     Returns ``by`` columns, ``n_pos``, ``n_neg`` and ``auc`` (null when a group
-    lacks either class). ``few_groups=False`` when ``by`` has many values;
-    ``small_groups=True`` when each group is small, as a mini-batch is: one window
+    lacks either class). Set ``small_groups=True`` when each group is small, as a mini-batch is: one window
     per group then replaces the bucketed running sum.
     """
     by = list(by)
@@ -73,8 +72,7 @@ def exact_auc(df: DataFrame, by: Sequence[str], score: Column, label: str = "lab
         below = Window.partitionBy(*by).orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
         ranked = per_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
     else:
-        ranked = running_sum(per_score, by, ["_score"], "_neg", "_neg_below", few_groups=few_groups,
-                             cut_lineage=cut_lineage)
+        ranked = running_sum(per_score, by, ["_score"], "_neg", "_neg_below", cut_lineage=cut_lineage)
     return auc_from_counts(ranked, by)
 
 

@@ -1,22 +1,18 @@
-"""Distributed ordinals and running sums without a single-task window.
+"""Distributed positions and running sums without a single-task window.
 
 ``Window.orderBy`` with no partition sends every row to one task, and a window
 partitioned by a hot key (one respondent with a tenth of all rows, or a whole
 split) is little better. The helpers here split each ordered group into
-order-preserving buckets, count the buckets (a small table), turn the counts
-into offsets with a running sum over that small table, and finish with a
-window inside each bucket. Bucket sizes are bounded, so no task holds a whole
-hot group.
-
-Two bucketings are used:
-
-* ``rank_within_groups``: the caller names bucket columns that are a monotone
-  function of the order (for example ``row_pos div 65536``). Good for many
-  fine-grained groups, where the bucket table is still distributed.
-* ``global_ordinal`` / ``running_sum``: for a few huge groups. Bucket bounds
-  come from a sample of the sort keys. The bounds only balance the work; the
-  result is exact whatever the sample, and the bounds are literals, so a
-  recomputed task after an executor loss lands every row in the same bucket.
+order-preserving blocks, total the blocks (a small table), turn the totals into
+offsets with a running sum over that small table, and finish with a window
+inside each block, so no task holds a whole hot group.
+
+* ``rank_within_groups`` and ``preceding_totals``: the caller names block columns
+  that are a monotone function of the order (for example ``row_pos div 65536``).
+* ``running_sum``: for orders without such a function. Bounds come from a sample
+  of the sort keys, one for every ROWS_PER_BUCKET rows. They only balance the
+  work; the result is exact whatever the sample, and the bounds are literals, so
+  a recomputed task after an executor loss lands every row in the same bucket.
 """
 
 from __future__ import annotations
@@ -26,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 512
+ROWS_PER_BUCKET = 1 << 20
 SAMPLES_PER_BUCKET = 20
 
 
@@ -67,12 +63,11 @@ def _bucket_expr(key: Column, bounds: list[tuple], fields: list[tuple[str, str]]
     return build(0, len(bounds))
 
 
-def _sampled_bounds(df: DataFrame, keys: Sequence[str], n_buckets: int, seed: int) -> list[tuple]:
-    """Up to ``n_buckets - 1`` increasing key tuples cut from a bounded sample."""
-    if n_buckets <= 1:
-        return []
+def _sampled_bounds(df: DataFrame, keys: Sequence[str], n_buckets: int | None, seed: int) -> list[tuple]:
+    """Increasing key tuples that cut ``df`` into buckets of about ROWS_PER_BUCKET rows, or into ``n_buckets``."""
     total = df.count()
-    if total == 0:
+    n_buckets = n_buckets or total // ROWS_PER_BUCKET + 1
+    if n_buckets <= 1 or total == 0:
         return []
     want = n_buckets * SAMPLES_PER_BUCKET
     fraction = min(1.0, want / total)
@@ -90,10 +85,7 @@ def _sampled_bounds(df: DataFrame, keys: Sequence[str], n_buckets: int, seed: in
 
 
 def _key_bucket(df: DataFrame, keys: Sequence[str], n_buckets: int | None, seed: int) -> Column:
-    spark = df.sparkSession
-    n = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n = max(1, min(MAX_BUCKETS, n))
-    bounds = _sampled_bounds(df, keys, n, seed)
+    bounds = _sampled_bounds(df, keys, n_buckets, seed)
     if not bounds:
         return F.lit(0)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
@@ -101,36 +93,32 @@ def _key_bucket(df: DataFrame, keys: Sequence[str], n_buckets: int | None, seed:
     return _bucket_expr(F.struct(*[F.col(k) for k in keys]), bounds, fields)
 
 
-# Largest offsets table (one row per group and bucket) that is broadcast.
-MAX_BROADCAST_OFFSETS = 200_000
-
+def preceding_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], block: Sequence[Column],
+                     weights: Sequence[str]) -> DataFrame:
+    """Replace each of the ``weights`` columns by its sum over the earlier rows of the ``by`` group.
 
-def _join_offsets(tagged: DataFrame, offsets: DataFrame, keys: list[str], few_groups: bool) -> DataFrame:
-    """Join per-bucket offsets back to the rows.
-
-    With few groups the offsets table has at most MAX_BUCKETS rows per group;
-    it is counted (a small job over an aggregated table) and broadcast only
-    when within MAX_BROADCAST_OFFSETS rows. Otherwise, and whenever there are
-    many groups, the join strategy is left to the planner and adaptive
-    execution, which broadcast only by measured size.
+    ``order`` must be unique within a group, and ``block`` non-decreasing in it,
+    as for :func:`rank_within_groups`. One row per block is totalled in order.
     """
-    if few_groups:
-        offsets = offsets.persist()
-        if offsets.count() <= MAX_BROADCAST_OFFSETS:
-            return tagged.join(F.broadcast(offsets), keys, "inner")
-    return tagged.join(offsets, keys, "inner")
+    blk = [f"_blk{i}" for i in range(len(block))]
+    keys = [*by, *blk]
+    tagged = df.select("*", *[b.alias(n) for b, n in zip(block, blk)])
+    earlier = Window.partitionBy(*by).orderBy(*blk).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy(*keys).agg(*[F.sum(w).alias(f"_all_{w}") for w in weights])
+               .select(*keys, *[F.coalesce(F.sum(f"_all_{w}").over(earlier), F.lit(0)).alias(f"_off_{w}") for w in weights]))
+    total = {w: F.col(f"_off_{w}") + F.coalesce(F.sum(w).over(inside), F.lit(0)) for w in weights}
+    return tagged.join(offsets, keys).select(*[total[c].alias(c) if c in total else c for c in df.columns])
 
 
 def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[str], weight: str, out: str,
-                n_buckets: int | None = None, seed: int = 17, few_groups: bool = True,
-                cut_lineage: bool = False) -> DataFrame:
+                n_buckets: int | None = None, seed: int = 17, cut_lineage: bool = False) -> DataFrame:
     """Add ``out``: sum of ``weight`` over earlier rows of the same ``by`` group, by ``order``.
 
     Buckets are cut over the whole ``(by, order)`` key, so one huge group is
-    spread over many tasks. Set ``few_groups=False`` when ``by`` has many
-    values (per mini-batch, say). Rows tied on ``order`` are summed in an
-    arbitrary order, so give unique order keys. ``cut_lineage`` checkpoints
-    the input before it is sampled, as in :func:`global_ordinal`.
+    spread over many tasks. Rows tied on ``order`` are summed in an arbitrary
+    order, so give unique order keys. ``cut_lineage`` checkpoints the input
+    first, so that counting and sampling it do not run the upstream plan again.
     """
     if cut_lineage:
         df = df.checkpoint(eager=True)
@@ -140,29 +128,6 @@ def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[str], weight:
     before = Window.partitionBy(*by).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_bkt", F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_off"))
     inside = Window.partitionBy(*by, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    joined = _join_offsets(tagged, offsets, [*by, "_bkt"], few_groups)
+    joined = tagged.join(offsets, [*by, "_bkt"])
     return (joined.withColumn(out, F.col("_off") + F.coalesce(F.sum(weight).over(inside), F.lit(0)))
             .drop("_bkt", "_off"))
-
-
-def global_ordinal(df: DataFrame, by: Sequence[str], order: Sequence[str], out: str,
-                   n_buckets: int | None = None, seed: int = 17, few_groups: bool = True,
-                   cut_lineage: bool = True) -> DataFrame:
-    """Add ``out``: 0-based position of each row within its ``by`` group, ordered by ``order``.
-
-    Meant for a few large groups. Rows tied on every key get adjacent positions
-    in an arbitrary order. With ``cut_lineage`` the input is checkpointed to
-    the shared checkpoint folder first, so counting and sampling it for the
-    bucket bounds do not run the upstream plan again.
-    """
-    if cut_lineage:
-        df = df.checkpoint(eager=True)
-    bucket = _key_bucket(df, [*by, *order], n_buckets, seed)
-    tagged = df.withColumn("_bkt", bucket)
-    counts = tagged.groupBy(*by, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, "_bkt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy(*by, "_bkt").orderBy(*order)
-    joined = _join_offsets(tagged, offsets, [*by, "_bkt"], few_groups)
-    return (joined.withColumn(out, (F.col("_off") + F.row_number().over(inside) - 1).cast("long"))
-            .drop("_bkt", "_off"))

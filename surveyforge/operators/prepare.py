@@ -12,8 +12,9 @@ Scale notes:
 * Per-respondent ranks use :func:`rank_within_groups` with ``row_pos`` blocks,
   so the pilot account that holds a tenth of all rows is ranked in bounded
   pieces rather than in one task.
-* Corpus-wide row numbers use :func:`global_ordinal` (sampled, order-preserving
-  buckets), never an unpartitioned window.
+* Corpus-wide row numbers come from a table of one row per respondent: the rows
+  of all earlier respondents plus the row's rank within its own. The texts are
+  shuffled once, for that rank.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as tx
-from .ordinal import global_ordinal, rank_within_groups
+from .ordinal import preceding_totals, rank_within_groups
 
 # Rows of one respondent are ranked in blocks of this many row positions.
 RANK_BLOCK = 1 << 16
+# Respondents are put in order in blocks of this many positions of their first rows.
+GROUP_BLOCK = 1 << 22
 
 ANSWER_COLUMNS = ["row_pos", "phase", "source_file", "user_id", "q_number", "short_answer",
                   "answer", "paraphrased_answer", "mbti", "submitted_at", "loaded_at"]
@@ -194,26 +197,8 @@ def order_by_first_seen(df: DataFrame, by: list[str] | None = None,
     by = by or ["phase"]
     order_by = order_by or ["row_pos"]
     keyed = df.where(F.col(group_by).isNotNull())
-    # The first key reaches each row through the per-(respondent, block) table,
-    # so the row-level join is keyed by bounded blocks and the respondent that
-    # holds a tenth of all rows is not one join key.
-    with_first = _with_group_first(keyed, [*by, group_by], order_by)
-    first_cols = [f"_first_{c}" for c in order_by]
-    out_df = global_ordinal(with_first, by, [*first_cols, *order_by], out)
-    return out_df.drop(*first_cols)
-
-
-def _with_group_first(df: DataFrame, by: list[str], order: list[str]) -> DataFrame:
-    """Add ``_first_<c>`` for each ``order`` column: the group's smallest ``order`` key."""
-    blocks = _rank_blocks(order)
-    blk = [f"_blk{i}" for i in range(len(blocks))]
-    keys = [*by, *blk]
-    tagged = df.select("*", *[b.alias(n) for b, n in zip(blocks, blk)]).dropna(subset=keys)
-    mins = tagged.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_bmin"))
-    firsts = mins.select(*keys, F.min("_bmin").over(Window.partitionBy(*by)).alias("_gmin"))
-    joined = tagged.join(firsts, keys, "inner")
-    return (joined.select("*", *[F.col(f"_gmin.{c}").alias(f"_first_{c}") for c in order])
-            .drop(*blk, "_gmin"))
+    placed = _place_in_groups(keyed, [*by, group_by], order_by, by, {"_start": F.col("_size")})
+    return placed.withColumn(out, F.col("_start") + F.col("_rank")).drop("_start", "_rank")
 
 
 def prepare_corpus(answers: DataFrame, questions: DataFrame, n_train: int = 40,
@@ -234,45 +219,45 @@ def prepare_corpus(answers: DataFrame, questions: DataFrame, n_train: int = 40,
 
     respondent = ["phase", "user_id"]
     order = ["variant", "row_pos"]
-    ranked = _rank_with_first(keyed, respondent, order)
-    split = (ranked.withColumn("split",
-                               F.when((F.col("phase") == 1) & (F.col("_rank") >= n_train), "test")
-                               .otherwise("train"))
-             .drop("_rank"))
-    if not with_row_index:
-        numbered = split.withColumn("row_index", F.lit(None).cast("long"))
-        return numbered.select("phase", "variant", "row_pos", "user_id", "q_number", "short_answer",
-                               "answer", "mbti", "text", "split", "row_index")
-    numbered = global_ordinal(split, ["split"],
-                              ["phase", "_first_variant", "_first_row_pos", "variant", "row_pos"],
-                              "row_index")
-    return numbered.select("phase", "variant", "row_pos", "user_id", "q_number", "short_answer",
-                           "answer", "mbti", "text", "split", "row_index")
-
-
-def _rank_with_first(df: DataFrame, by: list[str], order: list[str]) -> DataFrame:
-    """Rank within ``by`` groups and carry each group's first ``order`` key.
-
-    The first key comes from the same small block table that holds the rank
-    offsets, so it costs no extra join over the rows.
+    in_train = F.when(F.col("phase") == 1, F.least("_size", F.lit(n_train))).otherwise(F.col("_size"))
+    starts = {"_train": in_train, "_test": F.col("_size") - in_train} if with_row_index else {}
+    placed = _place_in_groups(keyed, respondent, order, [], starts)
+    is_test = (F.col("phase") == 1) & (F.col("_rank") >= n_train)
+    row_index = F.when(is_test, F.col("_test") + F.col("_rank") - n_train).otherwise(F.col("_train") + F.col("_rank"))
+    return placed.select("phase", "variant", "row_pos", "user_id", "q_number", "short_answer", "answer", "mbti", "text",
+                         F.when(is_test, "test").otherwise("train").alias("split"),
+                         (row_index if with_row_index else F.lit(None)).cast("long").alias("row_index"))
+
+
+def _place_in_groups(df: DataFrame, group: list[str], order: list[str], within: list[str],
+                     starts: dict[str, Column]) -> DataFrame:
+    """Add ``_rank``, each row's position in its ``group``, and sums over the groups that come earlier.
+
+    Groups follow each other by their key's leading columns and then by their
+    first row, and the sums start again for each value of ``within``. ``starts``
+    names what is summed, in terms of a group's number of rows ``_size``. Only the
+    small tables of groups and blocks are summed up; a row gets all by one join.
     """
     blocks = _rank_blocks(order)
-    blk = [f"_blk{i}" for i in range(len(blocks))]
-    keys = [*by, *blk]
+    blk = [f"_rows{i}" for i in range(len(blocks))]
+    keys = [*group, *blk]
     # Group keys are non-null here (callers drop rows without a respondent), so
     # a plain equi-join lets the window below reuse the join's partitioning.
     tagged = df.select("*", *[b.alias(n) for b, n in zip(blocks, blk)]).dropna(subset=keys)
     counts = (tagged.groupBy(*keys)
-              .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*order)).alias("_bmin")))
-    before = Window.partitionBy(*by).orderBy(*blk).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*by)
-    offsets = counts.select(
-        *keys,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-        F.min("_bmin").over(whole).alias("_gmin"))
-    joined = tagged.join(offsets, keys, "inner")
+              .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*order)).alias("_least")))
+    before = Window.partitionBy(*group).orderBy(*blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    if starts:
+        named = F.create_map(*[part for name, size in starts.items() for part in (F.lit(name), size)])
+        groups = (counts.groupBy(*group).agg(F.sum("_n").alias("_size"), F.min("_least").alias("_first"))
+                  .select(*group, "_first", F.explode(named).alias("_name", "_sum")))
+        lead, last = group[:-1], order[-1]
+        block = [*[F.col(c) for c in lead if c not in within], *[F.col("_first")[c] for c in order[:-1]],
+                 F.floor(F.col("_first")[last] / GROUP_BLOCK)]
+        totals = preceding_totals(groups, [*within, "_name"], [*lead, "_first", group[-1]], block, ["_sum"])
+        offsets = offsets.join(totals.groupBy(*group).agg(
+            *[F.max(F.when(F.col("_name") == name, F.col("_sum"))).alias(name) for name in starts]), group)
     inside = Window.partitionBy(*keys).orderBy(*order)
-    return (joined
-            .withColumn("_rank", F.row_number().over(inside) - 1 + F.col("_off"))
-            .select("*", *[F.col(f"_gmin.{c}").alias(f"_first_{c}") for c in order])
-            .drop(*blk, "_off", "_gmin"))
+    return (tagged.join(offsets, keys)
+            .withColumn("_rank", F.row_number().over(inside) - 1 + F.col("_off")).drop(*blk, "_off"))

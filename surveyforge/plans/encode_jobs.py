@@ -43,7 +43,7 @@ def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenized_corpus(spark: SparkSession, data_dir: str, vocab: encode.Vocabulary | None = None) -> DataFrame:
     """Prepared corpus rows with text, with unpadded ids and their length."""
     vocab = vocab or vocabulary(spark, data_dir)
-    corpus = prepare_jobs.prepare_corpus(spark, data_dir).where(F.col("text").isNotNull())
+    corpus = prepare_jobs.build_corpus(spark, data_dir).where(F.col("text").isNotNull())
     return encode.tokenize(corpus, vocab)
 
 
@@ -167,6 +167,7 @@ def build_examples(spark: SparkSession, data_dir: str, output: str | None = None
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per epoch and split, a seeded shuffle of the examples cut into batches of 32."""
-    corpus = prepare_jobs.prepare_corpus(spark, data_dir)
+    corpus = prepare_jobs.build_corpus(spark, data_dir)
     keys = corpus.where(F.col("text").isNotNull() & tx.axis_label(F.col("mbti"), "ie").isNotNull())
-    return encode.assign_batches(keys.select("split", "row_index"))
+    # Numbering reads the keys twice; the corpus is prepared once.
+    return encode.assign_batches(prepare_jobs.write_corpus(keys.select("split", "row_index"), scratch_path(spark, "keys")))

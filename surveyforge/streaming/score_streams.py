@@ -49,7 +49,7 @@ def batch_metrics_from_counts(counts: DataFrame) -> DataFrame:
     acc = counts.groupBy(*BATCH).agg((F.sum("_loss") / F.sum("_n")).alias("loss"),
                                      (F.sum("_correct") / F.sum("_n")).alias("accuracy"))
     ranked = running_sum(counts.select(*BATCH, "_score", "_pos", "_neg"), BATCH, ["_score"], "_neg",
-                         "_neg_below", few_groups=False, cut_lineage=True)
+                         "_neg_below", cut_lineage=True)
     auc = metrics.auc_from_counts(ranked, BATCH).select(*BATCH, "auc")
     return acc.join(auc, BATCH, "inner")
 

@@ -137,11 +137,11 @@ def test_large_logits_do_not_overflow(spark):
     assert metrics.accuracy_and_loss(s, ["epoch"]).collect()[0].loss == 2000.0
 
 
-def test_global_ordinal_on_a_skewed_group_equals_a_sort(spark):
-    # One group holds most rows; positions must be 0..n-1 in key order whatever the buckets.
+def test_ranks_in_a_skewed_group_equal_a_sort(spark):
+    # One group holds most rows; positions must be 0..n-1 in key order whatever the blocks.
     df = spark.range(3000).select(F.when(F.col("id") % 10 == 0, F.col("id") % 3).otherwise(F.lit(9)).alias("g"),
                                   ((F.col("id") * 7919) % 3001).alias("k"))
-    got = ordinal.global_ordinal(df, ["g"], ["k"], "pos", n_buckets=16, cut_lineage=False).collect()
+    got = ordinal.rank_within_groups(df, ["g"], ["k"], [F.floor(F.col("k") / 190)], "pos").collect()
     by = {}
     for r in got:
         by.setdefault(r.g, []).append((r.pos, r.k))
@@ -151,6 +151,33 @@ def test_global_ordinal_on_a_skewed_group_equals_a_sort(spark):
         assert [k for _, k in rows] == sorted(k for _, k in rows)
 
 
+def test_totals_and_running_sums_equal_a_plain_loop(spark):
+    df = spark.range(2000).select((F.col("id") % 3).alias("g"), ((F.col("id") * 7919) % 2003).alias("k"), (F.col("id") % 7).alias("w"))
+    want, total = {}, {}
+    for r in sorted(df.collect(), key=lambda r: r.k):
+        want[r.k] = total.get(r.g, 0)
+        total[r.g] = want[r.k] + r.w
+    blocks = ordinal.preceding_totals(df, ["g"], ["k"], [F.floor(F.col("k") / 150)], ["w"])
+    assert {r.k: r.w for r in blocks.collect()} == want
+    assert {r.k: r.s for r in ordinal.running_sum(df, ["g"], ["k"], "w", "s", n_buckets=9).collect()} == want
+
+
+def test_rows_are_numbered_across_many_blocks(spark, monkeypatch):
+    # Small blocks, so that respondents and their rows lie in several of them.
+    monkeypatch.setattr(prepare, "RANK_BLOCK", 8)
+    monkeypatch.setattr(prepare, "GROUP_BLOCK", 16)
+    df = spark.range(600).select((F.col("id") % 2).cast("int").alias("phase"), (F.col("id") * 7 % 31).alias("user_id"),
+                                 F.col("id").alias("row_pos"))
+    rows = df.collect()
+    first = {}
+    for r in sorted(rows, key=lambda r: r.row_pos):
+        first.setdefault((r.phase, r.user_id), r.row_pos)
+    for phase in (0, 1):
+        want = sorted((first[phase, r.user_id], r.row_pos) for r in rows if r.phase == phase)
+        got = prepare.order_by_first_seen(df.where(F.col("phase") == phase)).orderBy("row_index").collect()
+        assert [(r.row_index, r.row_pos) for r in got] == [(i, pos) for i, (_, pos) in enumerate(want)]
+
+
 def test_corpus_does_not_depend_on_partitioning(spark, data_root):
     data_dir = f"{data_root}/odd"
     from surveyforge.sources import tables
