@@ -10,8 +10,7 @@ Scale notes:
 * Ids are stored unpadded, with the width of their split, and padded last
   (when read), since one long text widens the padded arrays of its whole
   split; the padded grid is never written or read in column batches.
-* Batches come from a seeded hash order numbered with the bucketed
-  distributed ordinal, so no task holds a whole epoch and split.
+* Batches come from a seeded hash order numbered in blocks of the hash, so no task holds a whole epoch and split.
 """
 
 from __future__ import annotations
