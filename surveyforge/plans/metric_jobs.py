@@ -114,8 +114,7 @@ def question_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = s.join(questions, "row_pos", "inner")
     by = [*EPOCH_SPLIT, "q_number"]
     acc = metrics.accuracy_and_loss(scored, by)
-    auc = metrics.exact_auc(metrics.usable(scored), by, metrics.score_column("logit"),
-                            few_groups=False).select(*by, "auc")
+    auc = metrics.roc_auc(scored, by).select(*by, "auc")
     return acc.join(auc, by).select(*by, "n_rows", "accuracy", "loss", "auc")
 
 

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from surveyforge.operators import metrics
 from surveyforge.plans import metric_jobs
+from surveyforge.sources import tables
 from surveyforge import schemas
 
 
@@ -69,6 +70,15 @@ def test_approx_auc_close_to_exact(spark, data_root, scale):
             assert abs(a["auc"] - e["auc"]) <= 0.01
 
 
+def test_question_metrics_count_the_rows_of_answered_questions(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    answers = tables.read_answers(spark, data_dir).where("q_number is not null").select("row_pos").distinct()
+    want = metrics.usable(tables.read_scores(spark, data_dir)).join(answers, "row_pos").count()
+    rows = metric_jobs.question_metrics(spark, data_dir).collect()
+    assert want and sum(r["n_rows"] for r in rows) == want
+    assert all(r["auc"] is None or 0 <= r["auc"] <= 1 for r in rows)
+
+
 def test_approx_auc_on_skewed_scores(spark):
     # Made-up scores: most negatives share one value and positives are rare.
     rows = [(0.0, 0)] * 300 + [(x / 10, 0) for x in range(50)] + [(x / 7, 1) for x in range(12)]
