@@ -1,7 +1,7 @@
 """Removal of repeated and nearly repeated lines across a corpus: an exact set-similarity join.
 
 A line is the set of its five-word shingles (a shorter line has one, the whole
-line). Equal lines are matched by checksum. Two different lines match if their
+line). In scripts without spaces every character counts as a word. Equal lines are matched by checksum. Two different lines match if their
 sets have a Jaccard similarity of at least SIMILARITY. All shingles have one order,
 rarest first, so lines that match must share a shingle among the first
 ``size - ceil(SIMILARITY * size) + 1`` of each. Only that prefix is joined, and a
@@ -25,9 +25,9 @@ from surveyforge.llm.tables import written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
-#: Lines of fewer words (headings, list marks, closing brackets) are never removed.
-MIN_WORDS = 5
 WHITE_SPACE = " \t\r\x0b\x0c"
+#: A character of a script that puts no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 #: Shingles are counted in so many buckets; a bucket's count stands for the rarity of its shingles.
 BUCKETS = 1 << 16
 
@@ -39,16 +39,17 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def shingles(line: Column) -> Column:
     """Hashes of the line's runs of SHINGLE_WORDS words, or of a shorter line as a whole."""
-    words = F.split(F.btrim(F.lower(line), F.lit(WHITE_SPACE)), f"[{WHITE_SPACE}]+")
+    spaced = F.when(F.octet_length(line) == F.length(line), line).otherwise(F.regexp_replace(line, UNSPACED, " $0 "))
+    words = F.split(F.btrim(F.lower(spaced), F.lit(WHITE_SPACE)), f"[{WHITE_SPACE}]+")
     return bound(F.transform(words, lambda w: F.xxhash64(w)), lambda w: F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(1))),
         lambda at: F.xxhash64(F.slice(w, at, F.lit(SHINGLE_WORDS)))))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``at, line`` for each line of MIN_WORDS words; ``at`` orders the lines of the corpus."""
+    """``at, line`` for each line that is not blank; ``at`` orders the lines of the corpus."""
     split = docs.where("text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return (split.where(F.col("line").rlike(rf"^\s*(\S+\s+){{{MIN_WORDS - 1}}}\S"))
+    return (split.where(F.col("line").rlike(r"[^\s\p{Z}]"))
             .select(F.struct("doc_id", "place", line_key(F.col("place"), F.col("line")).alias("key")).alias("at"), "line"))
 
 
@@ -93,7 +94,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, place, key``: every line that matches an earlier one. ``place`` counts lines from 0.
 
     ``key`` tells apart rows that repeat a doc_id. Rows without doc_id come first.
-    Null and empty texts have no lines to remove.
+    Blank lines part paragraphs and are never repeats. Null and empty texts have no lines to remove.
     """
     lines = lines_of(docs)
     same = [F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")]
