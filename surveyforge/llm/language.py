@@ -16,15 +16,17 @@ import regex
 from pyspark.sql import DataFrame, functions as F
 
 from surveyforge.llm.tables import written
-from surveyforge.llm.workers import arrow_worker, bounded_share
+from surveyforge.llm.workers import arrow_worker, hashed_share
 
 WORD = r"(\p{L}[\p{L}\p{M}]*)"
 UNKNOWN = "und"
 LONGEST_GRAM = 5
 BACKOFF = -0.9
-#: Documents to learn from, chosen evenly by a hash of their id.
+#: Documents to learn from, shared out evenly among the languages and chosen by a hash of their id.
 TRAINING_DOCUMENTS = 5_000
-#: Words kept, and n-grams of each length, the most frequent first.
+#: Documents to learn each language from, however many languages there are.
+LEAST_DOCUMENTS = 200
+#: Words kept, and n-grams of each length: those with the largest share of any language's words first.
 VOCABULARY = 20_000
 #: Words whose scores a task remembers before it starts afresh.
 MEMORY = 200_000
@@ -40,10 +42,21 @@ class LanguageModel:
     scores: np.ndarray
 
 
+def training_shares(totals: dict[str, int], documents: int) -> dict[str, float]:
+    """Share of each language's documents to learn from. What small languages lack goes to larger ones."""
+    shares, left = {}, documents
+    for others, lang in zip(range(len(totals), 0, -1), sorted(totals, key=totals.get)):
+        rows = min(totals[lang], max(left // others, LEAST_DOCUMENTS))
+        shares[lang] = rows / totals[lang]
+        left -= rows
+    return shares
+
+
 def learn_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS,
                     vocabulary: int = VOCABULARY) -> LanguageModel:
     """Fit on about ``documents`` of the rows of ``doc_id, text, lang`` that have a text and a lang.
 
+    Every language is learned, however rare: from all its documents if it has few.
     What reaches the driver is bounded by ``vocabulary`` and the number of
     languages. Without usable rows the model knows no language.
     """
@@ -52,7 +65,8 @@ def learn_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS,
     languages = tuple(sorted(totals))
     if not languages:
         return LanguageModel((), np.zeros(0), {}, np.zeros((0, 0)))
-    chosen = bounded_share(usable, ["doc_id"], documents, sum(totals.values()))
+    shares = F.create_map(*[F.lit(x) for pair in training_shares(totals, documents).items() for x in pair])
+    chosen = hashed_share(usable, ["doc_id"], F.element_at(shares, F.col("lang")))
     words = (chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD))).alias("unit"))
              .groupBy("lang", "unit").agg(F.count("*").alias("n")))
     edged = F.concat(F.lit(" "), F.col("unit"), F.lit(" "))
@@ -63,14 +77,17 @@ def learn_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS,
     counts = written(words.union(words.select("lang", F.explode(grams).alias("unit"), "n"))
               .groupBy("unit").agg(*[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{k}")
                                      for k, lang in enumerate(languages)]))
-    seen = sum(F.col(f"n{k}") for k in range(len(languages)))
+    sizes = counts.where(~F.col("unit").startswith("#")).agg(*[F.sum(f"n{k}") for k in range(len(languages))]).first()
+    share = F.array_max(F.array(*[F.col(f"n{k}") / (size or 1) for k, size in enumerate(sizes)]))
     units, scores = {}, []
     for size in range(LONGEST_GRAM + 1):
         kind = F.col("unit").startswith("#") & (F.length("unit") == size + 1) if size else ~F.col("unit").startswith("#")
-        top = counts.where(kind).orderBy(seen.desc(), "unit").limit(vocabulary).toArrow()
+        top = counts.where(kind).orderBy(share.desc(), "unit").limit(vocabulary).toArrow()
         units |= {unit: len(units) + i for i, unit in enumerate(top["unit"].to_pylist())}
-        n = np.stack([top[f"n{k}"].to_numpy() for k in range(len(languages))], axis=1) + 0.5
-        scores.append(np.log(n / n.sum(axis=0)))
+        n = np.stack([top[f"n{k}"].to_numpy() for k in range(len(languages))], axis=1)
+        # An unseen unit is equally unlikely in all languages, also in those with little text.
+        total = np.maximum(n.sum(axis=0), 1)
+        scores.append(np.log(n / total + 0.5 / total.max()))
     priors = np.array([totals[lang] for lang in languages], float)
     return LanguageModel(languages, np.log(priors / priors.sum()), units, np.concatenate(scores))
 

@@ -22,5 +22,9 @@ def arrow_worker(spark: SparkSession, make: Callable, model, returns: str) -> Ca
 
 def bounded_share(df, keys: list[str], rows: int, total: int):
     """About ``rows`` of the ``total`` rows of ``df``, chosen evenly by a hash of ``keys``; all if there are fewer."""
-    limit = min(1.0, rows / max(total, 1))
-    return df.where(F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in keys]), F.lit(1_000_003)) < limit * 1_000_003)
+    return hashed_share(df, keys, min(1.0, rows / max(total, 1)))
+
+
+def hashed_share(df, keys: list[str], share: float | Column):
+    """The ``share`` of the rows of ``df``, one number or a column of them, chosen evenly by a hash of ``keys``."""
+    return df.where(F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in keys]), F.lit(1_000_003)) < share * 1_000_003)
