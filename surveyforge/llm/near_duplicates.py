@@ -91,16 +91,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     without doc_id stands alone: its component is null and it is kept. Rows that
     repeat a doc_id are compared like other documents. Other columns are ignored.
     """
+    return placed_documents(docs).drop("text_key")
+
+
+def placed_documents(docs: DataFrame) -> DataFrame:
+    """The rows of :func:`near_duplicates` with ``text_key``, which tells apart the texts of a repeated doc_id."""
     profile = F.arrow_udf(shingle_profile, PROFILE)
-    profiles = written(docs.select("doc_id", profile("text").alias("p")).select("doc_id", "p.*"))
+    text_key = F.xxhash64("text").alias("text_key")
+    profiles = written(docs.select("doc_id", text_key, profile("text").alias("p")).select("doc_id", "text_key", "p.*"))
+    document = F.struct("doc_id", "text_key")
     key = ["set_a", "set_b", "n_shingles"]
     classes = written(profiles.where("n_shingles > 0 and doc_id is not null")
-                      .groupBy(*key).agg(F.min("doc_id").alias("class_id")))
-    first = (profiles.join(classes, [*key]).where("doc_id = class_id")
+                      .groupBy(*key).agg(F.min(document).alias("class_id")))
+    first = (profiles.join(classes, [*key]).where(document == F.col("class_id"))
              .select("class_id", "signature").dropDuplicates(["class_id"]))
     postings = written(prefix_postings(first))
     sets = written(
-        docs.select(F.col("doc_id").alias("class_id"), "text")
+        docs.select(F.struct("doc_id", text_key).alias("class_id"), "text")
         .join(postings.select("class_id").distinct(), "class_id")
         .select("class_id", F.arrow_udf(shingle_set, "array<bigint>")("text").alias("shingles")))
     signed = sets.join(first, "class_id")
@@ -125,10 +132,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     parts = connected_components(links.union(more))
 
     found = (classes.join(parts, classes.class_id == parts.node, "left")
-             .select(*key, F.coalesce("component", "class_id").alias("class_component")))
+             .select(*key, F.coalesce("component", "class_id")["doc_id"].alias("class_component")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_component", "doc_id"))
     return (profiles.join(found, key, "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"),
+            .select("doc_id", "text_key", "n_shingles", component.alias("component_id"),
                     F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
 
 
@@ -151,9 +158,10 @@ def prefix_postings(signatures: DataFrame) -> DataFrame:
 
 def shareable(sets: DataFrame) -> DataFrame:
     """``class_id, size, own``: size of each class's set, and how many of its shingles no other class has."""
-    own = (sets.select("class_id", F.explode("shingles").alias("shingle"))
-           .groupBy("shingle").agg(F.count("*").alias("n"), F.min("class_id").alias("class_id"))
-           .where("n = 1").groupBy("class_id").agg(F.count("*").alias("own")))
+    # Numbers are hashed where structs would be sorted; the least of a single class is that class.
+    own = (sets.select("class_id.*", F.explode("shingles").alias("shingle"))
+           .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"))
+           .where("n = 1").groupBy(F.struct("doc_id", "text_key").alias("class_id")).agg(F.count("*").alias("own")))
     return (sets.select("class_id", F.size("shingles").alias("size")).join(own, "class_id", "left")
             .select("class_id", "size", F.coalesce("own", F.lit(0)).alias("own")))
 
@@ -187,5 +195,7 @@ def similar(a: str, b: str) -> Column:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document left of each group of near duplicates, all columns kept."""
-    removed = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_removed_id"))
-    return docs.join(removed, docs["doc_id"] == removed["_removed_id"], "left_anti")
+    removed = placed_documents(docs).where("not kept").select(
+        F.col("doc_id").alias("_removed_id"), F.col("text_key").alias("_removed_text"))
+    same = (docs["doc_id"] == removed["_removed_id"]) & (F.xxhash64(docs["text"]) == removed["_removed_text"])
+    return docs.join(removed, same, "left_anti")
