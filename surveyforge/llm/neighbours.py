@@ -16,6 +16,7 @@ searched. Clustered vectors leave few windows to search, unstructured ones many.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -120,20 +121,37 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20) ->
     """``query_id, rank, vec_id, score``: the ``k`` rows with the largest inner product with each query.
 
     ``embeddings`` has ``vec_id`` and ``embedding``; ``is_query`` picks the queries.
-    Each is compared with every other row, ties go to the smaller vec_id, and all
-    rows are returned if there are fewer than ``k``. Vectors that are null, zero, or
-    hold a null or non-finite component take no part, nor do those without vec_id
-    or of another length than the longest vectors. Rows that repeat a vec_id count once.
+    Each is compared with every other row of as many components, ties go to the
+    smaller vec_id, and all rows are returned if there are fewer than ``k``. Vectors
+    that are null, zero, or hold a null or non-finite component take no part, nor do
+    those without vec_id. Rows that repeat a vec_id count once, with a vector of the
+    more common dimension.
     """
     valid = (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
             .where("vec_id is not null and vector is not null").where(valid & F.exists("vector", lambda x: x != 0)))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    dimension, length = rows.agg(F.max(F.size("vector")), F.max(F.sqrt(squares))).first()
-    if dimension is None:
-        return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
+    dimension = F.size("vector")
+    kinds = (rows.groupBy(dimension.alias("dimension"))
+             .agg(F.count("*").alias("n"), F.max("asks").alias("asked"), F.max(F.sqrt(squares)).alias("length"))
+             .orderBy(F.desc("n"), "dimension").collect())
+    found = []
+    for place, kind in enumerate(kinds):
+        if kind["asked"] and kind["n"] > 1:
+            alike = rows.where(dimension == kind["dimension"])
+            if place:
+                commoner = rows.where(dimension.isin([other["dimension"] for other in kinds[:place]]))
+                alike = alike.join(commoner.select("vec_id"), "vec_id", "left_anti")
+            found.append(nearest_alike(alike, kind["dimension"], kind["length"], k))
+    if not found:
+        return rows.where("false").select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
+    return reduce(DataFrame.union, found)
+
+
+def nearest_alike(rows: DataFrame, dimension: int, length: float, k: int) -> DataFrame:
+    """Neighbours among ``vec_id, vector, asks`` of one dimension. ``length`` is that of the longest vector."""
     keys = F.arrow_udf(curve_keys(length, dimension), "array<bigint>")
-    keyed = written(rows.where(F.size("vector") == dimension).dropDuplicates(["vec_id"]).withColumn("keys", keys("vector")))
+    keyed = written(rows.dropDuplicates(["vec_id"]).withColumn("keys", keys("vector")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, vectors, asks in windows(batches, dimension):
