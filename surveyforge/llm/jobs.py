@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from surveyforge.llm import bpe, decontamination, language, lines, near_duplicates, neighbours, secret_scan, sharding, token_store, toxicity
+from surveyforge.llm import bpe, decontamination, language, lines, near_duplicates, neighbours, packing, secret_scan, sharding, token_store, toxicity
 from surveyforge.llm.workers import bounded_share
 from surveyforge.session import scratch_path
 
@@ -68,6 +68,14 @@ def packed_documents(spark: SparkSession, data_dir: str,
     return token_store.stored_documents(spark, path)
 
 
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str = os.environ.get("TOKENIZER_DIR", ""),
+                     capacity: int = 4096) -> DataFrame:
+    """Every document as token pieces, packed into as few sequences of ``capacity`` as were found."""
+    pieces = packing.tokenized_pieces(table(spark, data_dir, "documents"), os.path.join(tokenizer_dir, "word_bpe_49k.json"), 1, capacity)
+    return packing.pack_pieces(pieces, capacity).select(
+        "doc_id", "piece", "start", "length", token_store.id_checksums("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in the documents, with the share of each item's words that the document holds."""
     return decontamination.contaminated_documents(

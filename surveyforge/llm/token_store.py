@@ -15,25 +15,23 @@ reaches, and a task that is run again replaces its own output.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from surveyforge.llm.workers import arrow_worker
+from surveyforge.llm.word_ids import text_groups, word_bpe
 
 #: A block closes with the document that brings it to this many ids.
 BLOCK_TOKENS = 1 << 18
-#: Words that a task remembers before it starts afresh.
-MEMORY = 300_000
-#: Texts whose new words are looked up together.
-LOOKUP_TEXTS = 500
-STORE = ("part int, start long, bits int, n_tokens long, packed binary, doc_ids array<long>, ends array<long>")
+STORE = "part int, start long, bits int, n_tokens long, packed binary, doc_ids array<long>, ends array<long>"
+BLOCK = pa.schema([("part", pa.int32()), ("start", pa.int64()), ("bits", pa.int32()), ("n_tokens", pa.int64()),
+                   ("packed", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64()))])
 
 
 def bits_for(vocabulary_size: int) -> int:
@@ -58,62 +56,30 @@ def unpack(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
     return places.reshape(-1, bits) @ (np.uint32(1) << np.arange(bits, dtype=np.uint32))
 
 
-class Encoder:
-    """Ids of whole texts by the tokenizers library, with the ids of met words remembered.
-
-    The tokenizer must treat white space as a boundary and nothing more, as word
-    BPE with word ends does: then a text's ids are those of its words in turn.
-    Texts are cut at spaces and line ends; rarer white space stays for the library.
-    """
-
-    def __init__(self, model: tuple[str, int]):
-        definition, self.end = model
-        # Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, list[int]] = {}
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        found = [np.zeros(0, np.int32)]
-        for first in range(0, len(texts), LOOKUP_TEXTS):
-            part = texts.slice(first, LOOKUP_TEXTS).to_pylist()
-            found += self.ids_of([(text or "").replace("\n", " ").split(" ") for text in part])
-        ends = np.cumsum([len(ids) for ids in found])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
-
-    def ids_of(self, texts: list[list[str]]) -> list[np.ndarray]:
-        if len(self.known) > MEMORY:
-            self.known.clear()
-        new = list(set(chain.from_iterable(texts)) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, [word.ids for word in encoded]))
-        return [np.array([*chain.from_iterable(map(self.known.__getitem__, words)), self.end], np.int32)
-                for words in texts]
-
-
-def blocks(bits: int):
-    """Pack a sorted partition of ``part, doc_id, ids`` into rows of the store."""
+def blocks(definition: Broadcast, end_id: int, bits: int):
+    """Encode a sorted partition of ``part, doc_id, text`` and pack it into rows of the store."""
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, held, doc_ids, ends = 0, [], [], [0]
-        schema = pa.schema([("part", pa.int32()), ("start", pa.int64()), ("bits", pa.int32()), ("n_tokens", pa.int64()),
-                            ("packed", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64()))])
+        encode = word_bpe(definition.value)
+        part, start, held, doc_ids, ends = 0, 0, [], [], [0]
 
-        def block(part: int) -> pa.RecordBatch:
+        def block() -> pa.RecordBatch:
             row = {"part": part, "start": start, "bits": bits, "n_tokens": ends[-1],
                    "packed": pack(np.concatenate(held), bits), "doc_ids": doc_ids, "ends": ends[1:]}
-            return pa.RecordBatch.from_pylist([row], schema=schema)
+            return pa.RecordBatch.from_pylist([row], schema=BLOCK)
 
-        part = 0
         for batch in batches:
-            for part, doc_id, ids in zip(batch["part"].to_pylist(), batch["doc_id"].to_pylist(), batch["ids"]):
-                held.append(ids.values.to_numpy())
-                doc_ids.append(doc_id)
-                ends.append(ends[-1] + len(held[-1]))
-                if ends[-1] >= BLOCK_TOKENS:
-                    yield block(part)
-                    start, held, doc_ids, ends = start + ends[-1], [], [], [0]
+            for first, texts in text_groups(batch["text"]):
+                part = batch["part"][0].as_py()
+                ids, own = encode(texts, end_id)
+                for doc_id, a, b in zip(batch["doc_id"][first:first + len(texts)].to_pylist(), [0, *own], own):
+                    held.append(ids[a:b])
+                    doc_ids.append(doc_id)
+                    ends.append(ends[-1] + int(b - a))
+                    if ends[-1] >= BLOCK_TOKENS:
+                        yield block()
+                        start, held, doc_ids, ends = start + ends[-1], [], [], [0]
         if held:
-            yield block(part)
+            yield block()
     return pack_partition
 
 
@@ -129,10 +95,16 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None
         model = definition.read()
     bits = bits_for(max(Tokenizer.from_str(model).get_vocab_size(), end_id + 1))
     parts = max(docs.rdd.getNumPartitions(), 1)
-    ids = arrow_worker(spark, Encoder, (model, end_id), "array<int>")
     (docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", F.crc32(F.col("text").cast("binary")))
-     .select(F.spark_partition_id().alias("part"), "doc_id", ids("text").alias("ids"))
-     .mapInArrow(blocks(bits), STORE).write.parquet(path))
+     .select(F.spark_partition_id().alias("part"), "doc_id", "text")
+     .mapInArrow(blocks(spark.sparkContext.broadcast(model), end_id, bits), STORE).write.parquet(path))
+
+
+@F.arrow_udf(returnType=LongType())
+def id_checksums(ids: pa.Array) -> pa.Array:
+    """Unsigned CRC-32 of each array of ids, as little-endian unsigned 32-bit integers."""
+    data, bounds = ids.flatten().to_numpy().astype("<u4"), ids.offsets.to_numpy() - ids.offsets[0].as_py()
+    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
 
 
 def document_checks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
