@@ -73,7 +73,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str = os
     """Every document as token pieces, packed into as few sequences of ``capacity`` as were found."""
     pieces = packing.tokenized_pieces(table(spark, data_dir, "documents"), os.path.join(tokenizer_dir, "word_bpe_49k.json"), 1, capacity)
     return packing.pack_pieces(pieces, capacity).select(
-        "doc_id", "piece", "start", "length", token_store.id_checksums("ids").alias("ids_crc32"), "sequence_id", "offset")
+        "doc_id", "piece", "start", "length", token_store.id_checksums(16)("length", "packed").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

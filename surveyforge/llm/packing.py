@@ -23,9 +23,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from surveyforge.llm.tables import written
+from surveyforge.llm.token_store import pack
 from surveyforge.llm.word_ids import text_groups, word_bpe
 from surveyforge.llm.workers import arrow_worker
 from surveyforge.operators.ordinal import rank_within_groups
+from surveyforge.operators.partitioning import spread
 
 #: Pieces of one length that one task numbers.
 RUN_ROWS = 10_000
@@ -36,8 +38,7 @@ RETURNS = 2_000
 #: A filling that fits this often is used as often as it fits; rarer ones are placed one by one.
 REPEATED = 16
 
-PIECES = "doc_id long, piece int, start long, ids array<int>"
-PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("ids", pa.list_(pa.int32()))])
+PIECES = "doc_id long, piece int, start long, length long, packed binary"
 
 #: Copies of each length in one sequence.
 Filling = tuple[tuple[int, int], ...]
@@ -180,8 +181,8 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[int, Filli
     return best
 
 
-def cut_documents(definition: Broadcast, end_id: int, capacity: int):
-    """Token ids of ``doc_id, text``, in pieces of at most ``capacity``."""
+def cut_documents(definition: Broadcast, end_id: int, capacity: int, bits: int):
+    """Token ids of ``doc_id, text``, in pieces of at most ``capacity``, at ``bits`` bits each."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_bpe(definition.value)
         for batch in batches:
@@ -191,23 +192,25 @@ def cut_documents(definition: Broadcast, end_id: int, capacity: int):
                 pieces = -(-sizes // capacity)
                 piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 cuts = np.append(np.repeat(ends - sizes, pieces) + piece * capacity, len(ids))
-                yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"][first:first + len(texts)].take(pa.array(np.repeat(np.arange(len(texts)), pieces))),
-                    pa.array(piece, pa.int32()), pa.array(piece * capacity),
-                    pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids))], schema=PIECE)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch["doc_id"][first:first + len(texts)].take(pa.array(np.repeat(np.arange(len(texts)), pieces))),
+                    "piece": pa.array(piece, pa.int32()), "start": piece * capacity, "length": np.diff(cuts),
+                    "packed": pa.array([pack(ids[a:b], bits) for a, b in zip(cuts, cuts[1:])], pa.binary())})
     return cut
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
-    """``doc_id, piece, start, ids`` of every whole text of ``doc_id, text``, ``end_id`` after each.
+def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, bits: int = 16) -> DataFrame:
+    """``doc_id, piece, start, length, packed`` of every whole text of ``doc_id, text``, ``end_id`` after each.
 
+    ``packed`` holds the piece's ids at ``bits`` bits each, as ``token_store.unpack`` reads them.
     Only documents of more than ``capacity`` ids are cut; ``start`` counts a document's
     ids before the piece. A null or empty text has only ``end_id``. Repeated rows and
     rows without doc_id are kept. ``tokenizer`` is the path of a definition file.
     """
     with open(tokenizer, encoding="utf-8") as definition:
         model = docs.sparkSession.sparkContext.broadcast(definition.read())
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut_documents(model, end_id, capacity), PIECES)
+    docs = spread(docs.select(F.col("doc_id").cast("long"), "text"))
+    return docs.mapInArrow(cut_documents(model, end_id, capacity, bits), PIECES)
 
 
 class Places:
@@ -234,12 +237,12 @@ class Places:
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """``pieces`` with ``length``, ``sequence_id`` and ``offset``: their place in as few sequences as were found.
+    """``pieces`` with ``sequence_id`` and ``offset``: their place in as few sequences as were found.
 
-    ``pieces`` has ``doc_id, piece, ids`` with 1 to ``capacity`` ids a row. A sequence's
+    ``pieces`` has ``doc_id, piece, length`` with lengths from 1 to ``capacity``; other columns come along. A sequence's
     pieces lie one after the other from offset 0, without gaps.
     """
-    pieces = written(pieces.withColumn("length", F.size("ids").cast("long")))
+    pieces = written(pieces)
     # One row for each length, so at most ``capacity`` of them.
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     runs = F.split(F.lit(",".join(str(counts.get(length, 0) // RUN_ROWS + 1) for length in range(capacity + 1))), ",").cast("array<int>")

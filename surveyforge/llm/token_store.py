@@ -22,7 +22,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from surveyforge.llm.word_ids import text_groups, word_bpe
@@ -100,11 +99,13 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None
      .mapInArrow(blocks(spark.sparkContext.broadcast(model), end_id, bits), STORE).write.parquet(path))
 
 
-@F.arrow_udf(returnType=LongType())
-def id_checksums(ids: pa.Array) -> pa.Array:
-    """Unsigned CRC-32 of each array of ids, as little-endian unsigned 32-bit integers."""
-    data, bounds = ids.flatten().to_numpy().astype("<u4"), ids.offsets.to_numpy() - ids.offsets[0].as_py()
-    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
+def id_checksums(bits: int):
+    """A column function of ``length, packed``: unsigned CRC-32 of the ids as little-endian unsigned 32-bit integers."""
+    def checksums(lengths: pa.Array, packed: pa.Array) -> pa.Array:
+        pairs = zip(lengths.to_pylist(), packed.to_pylist())
+        return pa.array([zlib.crc32(unpack(ids, bits, 0, length).astype("<u4")) for length, ids in pairs], pa.int64())
+
+    return F.arrow_udf(checksums, "long", F.ArrowUDFType.SCALAR)
 
 
 def document_checks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,9 +18,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words that a process remembers before it starts afresh.
-MEMORY = 1_000_000
+MEMORY = 500_000
+#: New words that the tokenizer takes at once; it needs far more memory for each than its ids do.
+NEW_WORDS = 20_000
 #: Bytes of text whose words are held at once; a longer text is taken alone.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 #: A full stop or comma at the end of a word is looked up apart from it.
 STOPPED = r"([a-z\x{df}-\x{ff}])([.,])(\s|$)"
 
@@ -61,11 +63,12 @@ class WordMemory:
             self.forget()
         places = np.fromiter(map(self.places.get, distinct, repeat(-1)), np.int64, len(distinct))
         unknown = np.flatnonzero(places < 0)
-        if len(unknown):
-            new = [distinct[i] for i in unknown]
+        for first in range(0, len(unknown), NEW_WORDS):
+            some = unknown[first:first + NEW_WORDS]
+            new = [distinct[i] for i in some]
             ids, counts = self.encode(new)
-            places[unknown] = np.arange(len(self.places), len(self.places) + len(new))
-            self.places.update(zip(new, places[unknown].tolist()))
+            places[some] = np.arange(len(self.places), len(self.places) + len(new))
+            self.places.update(zip(new, places[some].tolist()))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
             self.counts = np.concatenate([self.counts, counts])
             self.ids = np.concatenate([self.ids, ids])
