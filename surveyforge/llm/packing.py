@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, functions as F
 from surveyforge.llm.tables import written
 from surveyforge.llm.token_store import pack
 from surveyforge.llm.word_ids import text_groups, word_bpe
-from surveyforge.llm.workers import arrow_worker
 from surveyforge.operators.ordinal import rank_within_groups
 from surveyforge.operators.partitioning import spread
 
@@ -213,27 +212,21 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     return docs.mapInArrow(cut_documents(model, end_id, capacity, bits), PIECES)
 
 
-class Places:
-    """Sequence and offset of a piece, from its length and its number among the pieces of that length."""
+def places(packing: list[tuple[int, Filling]]) -> list[tuple[int, int, int, int, int, int]]:
+    """Where the pieces of each length go: ``length, first, end, copies, sequence, offset``.
 
-    def __init__(self, packing: list[tuple[int, Filling]]):
-        rows, sequence, numbered = [], 0, defaultdict(int)
-        for times, filling in packing:
-            offset = 0
-            for length, copies in filling:
-                rows.append((length, numbered[length], copies, sequence, offset))
-                numbered[length] += times * copies
-                offset += copies * length
-            sequence += times
-        self.rows = np.array(sorted(rows), np.int64).reshape(-1, 5).T
-
-    def __call__(self, batch: tuple[pa.Array, pa.Array]) -> pa.Array:
-        length, number = (column.to_numpy(zero_copy_only=False).astype(np.int64) for column in batch)
-        lengths, firsts, copies, sequences, offsets = self.rows
-        # Lengths and numbers in one key: numbers stay below 2**48.
-        at = np.searchsorted((lengths << 48) + firsts, (length << 48) + number, side="right") - 1
-        turn, copy = np.divmod(number - firsts[at], copies[at])
-        return pa.StructArray.from_arrays([pa.array(sequences[at] + turn), pa.array(offsets[at] + copy * length)], ["sequence_id", "offset"])
+    Those numbered ``first`` to ``end`` fill sequences from ``sequence`` on, ``copies`` side by side from ``offset``.
+    """
+    rows, sequence, numbered = [], 0, defaultdict(int)
+    for times, filling in packing:
+        offset = 0
+        for length, copies in filling:
+            first = numbered[length]
+            numbered[length] += times * copies
+            rows.append((length, first, numbered[length], copies, sequence, offset))
+            offset += copies * length
+        sequence += times
+    return rows
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -247,6 +240,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     runs = F.split(F.lit(",".join(str(counts.get(length, 0) // RUN_ROWS + 1) for length in range(capacity + 1))), ",").cast("array<int>")
     run = F.pmod(F.xxhash64("doc_id", "piece"), F.get(runs, F.col("length").cast("int")))
-    place = arrow_worker(pieces.sparkSession, Places, pack_lengths(counts, capacity), "struct<sequence_id:long, offset:long>")
-    return (rank_within_groups(pieces, ["length"], ["doc_id", "piece"], [run], "number")
-            .withColumn("place", place("length", "number")).select(*pieces.columns, "place.*"))
+    numbered = rank_within_groups(pieces, ["length"], ["doc_id", "piece"], [run], "number").alias("piece")
+    # A few rows for each length, however many pieces there are.
+    plan = pieces.sparkSession.createDataFrame(
+        places(pack_lengths(counts, capacity)), "length long, first long, end long, copies long, sequence long, offset long").alias("plan")
+    nth = F.col("number") - F.col("first")
+    own = (F.col("piece.length") == F.col("plan.length")) & (nth >= 0) & (F.col("number") < F.col("end"))
+    return numbered.join(F.broadcast(plan), own).select(
+        *[F.col(f"piece.{name}") for name in pieces.columns],
+        F.expr("sequence + (number - first) div copies").alias("sequence_id"),
+        (F.col("plan.offset") + nth % F.col("copies") * F.col("plan.length")).alias("offset"))
