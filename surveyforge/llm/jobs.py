@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from surveyforge.llm import bpe, decontamination, language, lines, near_duplicates, neighbours, packing, secret_scan, sharding, token_store, toxicity
+from surveyforge.llm import alignment, bpe, decontamination, language, lines, near_duplicates, neighbours, packing, secret_scan, sharding, token_store, toxicity
 from surveyforge.llm.workers import bounded_share
 from surveyforge.session import scratch_path
 
@@ -68,6 +68,14 @@ def packed_documents(spark: SparkSession, data_dir: str,
     return token_store.stored_documents(spark, path)
 
 
+def aligned_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str = os.environ.get("TOKENIZER_DIR", "")) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer match in every document, with the groups as a checksum."""
+    a, b = (os.path.join(tokenizer_dir, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align_tokenizers(table(spark, data_dir, "documents"), a, b).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("").alias("groups_sha256"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str = os.environ.get("TOKENIZER_DIR", ""),
                      capacity: int = 4096) -> DataFrame:
     """Every document as token pieces, packed into as few sequences of ``capacity`` as were found."""

@@ -55,8 +55,8 @@ class WordMemory:
         self.places: dict[str, int] = {}
         self.ids, self.counts, self.starts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``words`` in order, and how many each word has."""
+    def places_of(self, words: pa.Array) -> np.ndarray:
+        """The place of each word in what is remembered, after new ones were added."""
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.places) > MEMORY:
@@ -72,7 +72,11 @@ class WordMemory:
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
             self.counts = np.concatenate([self.counts, counts])
             self.ids = np.concatenate([self.ids, ids])
-        places = places[coded.indices.to_numpy()]
+        return places[coded.indices.to_numpy()]
+
+    def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``words`` in order, and how many each word has."""
+        places = self.places_of(words)
         return gathered(self.ids, self.starts[places], self.counts[places]), self.counts[places]
 
 
