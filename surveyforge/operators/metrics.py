@@ -10,10 +10,8 @@ Scale notes:
   partial aggregation.
 * Exact AUC first collapses rows to one row per (group, score) with positive
   and negative counts, then needs, for each score, the number of negatives
-  with a smaller score: a running sum. The running sum uses order-preserving
-  sampled buckets (:func:`running_sum`), so neither a hot group nor a hot
-  mini-batch lands in one task. The collapsed table is checkpointed to the
-  shared checkpoint folder first, so sampling it does not rescan the scores.
+  with a smaller score: a running sum over range partitions
+  (:func:`running_sums`), so neither a hot group nor a hot mini-batch lands in one task.
 * Approximate AUC reduces each group to a fixed number of quantiles per class
   (a mergeable sketch) and computes the AUC on that bounded summary.
 """
@@ -26,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import scores as sc
-from .ordinal import running_sum
+from .ordinal import running_sums
 
 EPOCH_SPLIT = ["epoch", "split"]
 BATCH = ["epoch", "split", "batch_id"]
@@ -56,7 +54,7 @@ def score_column(kind: str, logits: str = "logits") -> Column:
 
 
 def exact_auc(df: DataFrame, by: Sequence[str], score: Column, label: str = "label",
-              cut_lineage: bool = True, small_groups: bool = False) -> DataFrame:
+              small_groups: bool = False) -> DataFrame:
     """Exact ROC AUC per ``by`` group, ties counted as one half.
 
     Returns ``by`` columns, ``n_pos``, ``n_neg`` and ``auc`` (null when a group
@@ -72,7 +70,7 @@ def exact_auc(df: DataFrame, by: Sequence[str], score: Column, label: str = "lab
         below = Window.partitionBy(*by).orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
         ranked = per_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
     else:
-        ranked = running_sum(per_score, by, ["_score"], "_neg", "_neg_below", cut_lineage=cut_lineage)
+        ranked = running_sums(per_score, by, ["_score"], {"_neg": "_neg_below"})
     return auc_from_counts(ranked, by)
 
 
@@ -100,6 +98,40 @@ def roc_auc(df: DataFrame, by: Sequence[str], score: str = "logit") -> DataFrame
     return exact_auc(usable(df), by, score_column(score))
 
 
+def finite_scores(df: DataFrame, logits: str = "logits", label: str = "label") -> DataFrame:
+    """Rows with exactly two finite logits and a label of 0 or 1."""
+    z = F.col(logits)
+    finite = F.forall(z, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    return df.where((F.size(z) == 2) & finite & F.col(label).isin(0, 1))
+
+
+def balanced_accuracy(predicted: Column, label: Column) -> Column:
+    """Aggregate: the mean of the shares of class 1 predicted 1 and of class 0 predicted 0; null without either class."""
+    hit = (predicted == label).cast("double")
+    return (F.avg(F.when(label == 1, hit)) + F.avg(F.when(label == 0, hit))) / 2
+
+
+def best_thresholds(df: DataFrame, by: Sequence[str], score: Column, label: str = "label") -> DataFrame:
+    """Per ``by`` group, the score that is the best threshold: class 1 is predicted above it.
+
+    Every score of the group is a candidate, and the highest balanced accuracy wins;
+    exact ties go to the smallest. One sweep over running counts of both classes
+    gives the accuracy of all candidates. Groups that lack a class are left out.
+    """
+    by = list(by)
+    is_one = F.col(label).cast("long")
+    per_score = (df.select(*by, score.alias("_score"), is_one.alias("_one"))
+                 .groupBy(*by, "_score").agg(F.sum("_one").alias("_pos"), F.sum(1 - F.col("_one")).alias("_neg")))
+    swept = running_sums(per_score, by, ["_score"], {"_pos": "_pos_below", "_neg": "_neg_below"})
+    totals = swept.groupBy(*by).agg(F.sum("_pos").alias("_all_pos"), F.sum("_neg").alias("_all_neg"))
+    exact = {c: F.col(c).cast("decimal(19,0)") for c in ("_pos", "_neg", "_pos_below", "_neg_below", "_all_pos", "_all_neg")}
+    # Balanced accuracy times twice both class sizes: a whole number, so ties are exact.
+    value = ((exact["_all_pos"] - exact["_pos_below"] - exact["_pos"]) * exact["_all_neg"]
+             + (exact["_neg_below"] + exact["_neg"]) * exact["_all_pos"])
+    return (swept.join(totals.where((F.col("_all_pos") > 0) & (F.col("_all_neg") > 0)), by)
+            .groupBy(*by).agg(F.min_by("_score", F.struct(-value, F.col("_score"))).alias("threshold")))
+
+
 def confusion_counts(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """True and false positives and negatives per group."""
     rows = with_row_metrics(usable(df))

@@ -9,10 +9,8 @@ inside each block, so no task holds a whole hot group.
 
 * ``rank_within_groups`` and ``preceding_totals``: the caller names block columns
   that are a monotone function of the order (for example ``row_pos div 65536``).
-* ``running_sum``: for orders without such a function. Bounds come from a sample
-  of the sort keys, one for every ROWS_PER_BUCKET rows. They only balance the
-  work; the result is exact whatever the sample, and the bounds are literals, so
-  a recomputed task after an executor loss lands every row in the same bucket.
+* ``running_sums``: for orders without such a function. Spark range-partitions the
+  rows, and the partitions are the blocks.
 """
 
 from __future__ import annotations
@@ -22,9 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1 << 20
-SAMPLES_PER_BUCKET = 20
-
 
 def rank_within_groups(df: DataFrame, by: Sequence[str], order: Sequence[str],
                        block: Sequence[Column], out: str) -> DataFrame:
@@ -50,49 +45,6 @@ def rank_within_groups(df: DataFrame, by: Sequence[str], order: Sequence[str],
             .drop(*blk, "_off"))
 
 
-def _bucket_expr(key: Column, bounds: list[tuple], fields: list[tuple[str, str]]) -> Column:
-    """Index of the first bound greater than ``key`` as a balanced tree of comparisons."""
-    lits = [F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(b, fields)]) for b in bounds]
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < lits[mid], build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(bounds))
-
-
-def _sampled_bounds(df: DataFrame, keys: Sequence[str], n_buckets: int | None, seed: int) -> list[tuple]:
-    """Increasing key tuples that cut ``df`` into buckets of about ROWS_PER_BUCKET rows, or into ``n_buckets``."""
-    total = df.count()
-    n_buckets = n_buckets or total // ROWS_PER_BUCKET + 1
-    if n_buckets <= 1 or total == 0:
-        return []
-    want = n_buckets * SAMPLES_PER_BUCKET
-    fraction = min(1.0, want / total)
-    sample = df.select(*keys).dropna().sample(False, fraction, seed).limit(want * 2).collect()
-    rows = sorted({tuple(r) for r in sample if not any(isinstance(v, float) and v != v for v in r)})
-    if len(rows) < 2:
-        return []
-    step = len(rows) / n_buckets
-    picked = []
-    for i in range(1, n_buckets):
-        b = rows[min(len(rows) - 1, int(i * step))]
-        if not picked or b > picked[-1]:
-            picked.append(b)
-    return picked
-
-
-def _key_bucket(df: DataFrame, keys: Sequence[str], n_buckets: int | None, seed: int) -> Column:
-    bounds = _sampled_bounds(df, keys, n_buckets, seed)
-    if not bounds:
-        return F.lit(0)
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    fields = [(k, types[k]) for k in keys]
-    return _bucket_expr(F.struct(*[F.col(k) for k in keys]), bounds, fields)
-
-
 def preceding_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], block: Sequence[Column],
                      weights: Sequence[str]) -> DataFrame:
     """Replace each of the ``weights`` columns by its sum over the earlier rows of the ``by`` group.
@@ -111,23 +63,13 @@ def preceding_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], blo
     return tagged.join(offsets, keys).select(*[total[c].alias(c) if c in total else c for c in df.columns])
 
 
-def running_sum(df: DataFrame, by: Sequence[str], order: Sequence[str], weight: str, out: str,
-                n_buckets: int | None = None, seed: int = 17, cut_lineage: bool = False) -> DataFrame:
-    """Add ``out``: sum of ``weight`` over earlier rows of the same ``by`` group, by ``order``.
+def running_sums(df: DataFrame, by: Sequence[str], order: Sequence[str], weights: dict[str, str]) -> DataFrame:
+    """Add, for each of ``weights``, its sum over earlier rows of the same ``by`` group, under the name it maps to.
 
-    Buckets are cut over the whole ``(by, order)`` key, so one huge group is
-    spread over many tasks. Rows tied on ``order`` are summed in an arbitrary
-    order, so give unique order keys. ``cut_lineage`` checkpoints the input
-    first, so that counting and sampling it do not run the upstream plan again.
+    The rows are range-partitioned by the whole ``(by, order)`` key, so one huge
+    group is spread over many tasks. ``order`` must be unique within a group. The
+    partitions are fixed by a checkpoint, which also spares the plan above a second run.
     """
-    if cut_lineage:
-        df = df.checkpoint(eager=True)
-    bucket = _key_bucket(df, [*by, *order], n_buckets, seed)
-    tagged = df.withColumn("_bkt", bucket)
-    totals = tagged.groupBy(*by, "_bkt").agg(F.sum(weight).alias("_w"))
-    before = Window.partitionBy(*by).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_bkt", F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy(*by, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    joined = tagged.join(offsets, [*by, "_bkt"])
-    return (joined.withColumn(out, F.col("_off") + F.coalesce(F.sum(weight).over(inside), F.lit(0)))
-            .drop("_bkt", "_off"))
+    ranged = (df.select("*", *[F.col(w).alias(out) for w, out in weights.items()])
+              .repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True))
+    return preceding_totals(ranged, by, order, [F.col("_range")], list(weights.values())).drop("_range")

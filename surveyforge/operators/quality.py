@@ -67,6 +67,51 @@ def mbti_code_audit(answers: DataFrame) -> DataFrame:
             .withColumn("status", code_status(F.col("mbti"))))
 
 
+def main_codes(answers: DataFrame) -> DataFrame:
+    """``phase, user_id, main_code``: each respondent's most frequent clean code, null if several tie or none is clean."""
+    clean = tx.fixed_code(F.col("mbti"))
+    counts = (answers.where(F.col("user_id").isNotNull() & tx.is_valid_code(clean))
+              .groupBy("phase", "user_id", clean.alias("code")).agg(F.count(F.lit(1)).alias("n")))
+    # A respondent has at most 16 codes.
+    top = F.filter("codes", lambda c: c["n"] == F.array_max(F.transform("codes", lambda d: d["n"])))
+    return (counts.groupBy("phase", "user_id").agg(F.collect_list(F.struct("n", "code")).alias("codes"))
+            .select("phase", "user_id", F.when(F.size(top) == 1, F.get(top, 0)["code"]).alias("main_code")))
+
+
+def repair_codes(answers: DataFrame) -> DataFrame:
+    """Each answer row once with ``code``, its repaired personality code, and ``action``, what was done.
+
+    A code that is valid after trimming, upper-casing and cutting to four letters is
+    ``kept`` or ``respelled``. Otherwise the respondent's main code is ``filled`` in; without
+    one the code stays ``missing``.
+    """
+    rows = dedupe(answers)
+    own = F.when(tx.is_valid_code(tx.fixed_code(F.col("mbti"))), tx.fixed_code(F.col("mbti")))
+    action = (F.when(own.eqNullSafe(F.col("mbti")) & own.isNotNull(), "kept").when(own.isNotNull(), "respelled")
+              .when(F.col("main_code").isNotNull(), "filled").otherwise("missing"))
+    return (rows.join(main_codes(rows), ["phase", "user_id"], "left")
+            .select(*answers.columns, F.coalesce(own, F.col("main_code")).alias("code"), action.alias("action")))
+
+
+def words_by_class(answers: DataFrame) -> DataFrame:
+    """For every word of ``answer``, how many introverts and extraverts use it, from rows with a repaired ``code``.
+
+    A respondent counts once for each word and class. ``ratio`` compares the smoothed
+    shares of both classes that use the word; above 1, introverts use it more. Words are
+    first reduced to distinct ones per respondent, then counted with partial sums, so
+    neither a busy respondent nor a common word gathers in one task.
+    """
+    known = answers.where(F.col("user_id").isNotNull() & F.col("code").isNotNull() & F.col("answer").isNotNull())
+    rows = known.select("phase", "user_id", F.col("code").startswith("I").alias("introvert"), "answer")
+    people = rows.select("phase", "user_id", "introvert").distinct()
+    introverts, extraverts = people.agg(F.count_if("introvert"), F.count_if(~F.col("introvert"))).first()
+    words = F.array_distinct(F.regexp_extract_all(F.lower("answer"), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)))
+    used = rows.select("phase", "user_id", "introvert", F.explode(words).alias("word")).distinct()
+    counts = used.groupBy("word").agg(F.count_if("introvert").alias("n_introverts"), F.count_if(~F.col("introvert")).alias("n_extraverts"))
+    return counts.withColumn("ratio", ((F.col("n_introverts") + 1) / F.lit(introverts + 2.0))
+                             / ((F.col("n_extraverts") + 1) / F.lit(extraverts + 2.0)))
+
+
 def respondent_label_conflicts(answers: DataFrame) -> DataFrame:
     return (answers.where(F.col("user_id").isNotNull())
             .groupBy("phase", "user_id")

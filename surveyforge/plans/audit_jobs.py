@@ -33,6 +33,30 @@ def respondent_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.read_answers(spark, data_dir).select("phase", "user_id", "mbti"))
 
 
+def repaired_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the answers table with repaired codes in ``mbti`` and return all its rows with what was repaired.
+
+    The written table has ``code`` and ``action`` beside the columns of answers;
+    ``original_mbti`` keeps the code as it was given.
+    """
+    repaired = quality.repair_codes(tables.read_answers(spark, data_dir))
+    target = output or scratch_path(spark, "answers-repaired")
+    (repaired.withColumn("original_mbti", F.col("mbti")).withColumn("mbti", F.col("code"))
+     .write.mode("errorifexists").parquet(target))
+    return spark.read.parquet(target)
+
+
+def repair_codes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Per answer row, the given and the repaired personality code and how it was repaired."""
+    return repaired_answers(spark, data_dir, output).select(
+        "phase", "row_pos", "user_id", F.col("original_mbti").alias("mbti"), "code", "action")
+
+
+def words_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every word, how many introverts and extraverts use it in their answers."""
+    return quality.words_by_class(repaired_answers(spark, data_dir))
+
+
 def question_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question-mark count, padding and status of every question."""
     return quality.question_sheet_audit(tables.read_questions(spark, data_dir))

@@ -6,11 +6,11 @@ declared schema: one row per scored example per epoch and split of a run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import scores as sc
-from ..operators import metrics
+from ..operators import metrics, prepare, quality
 from ..session import scratch_path
 from ..sources import tables
 
@@ -161,3 +161,56 @@ def respondent_vote_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_respondents"),
         F.sum(right.cast("long")).alias("n_correct"),
         F.avg(right.cast("double")).alias("accuracy"))
+
+
+def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per epoch, the margin threshold with the best balanced accuracy on train rows, and what it gives on test rows.
+
+    ``test_default`` is the balanced accuracy on test of the plain larger-logit
+    rule. Test rows have no part in the choice.
+    """
+    rows = metrics.finite_scores(tables.read_scores(spark, data_dir)).select(
+        "epoch", "split", "label", metrics.score_column("margin").alias("margin"))
+    chosen = metrics.best_thresholds(rows.where(F.col("split") == "train"), ["epoch"], F.col("margin"))
+    above, label = (F.col("margin") > F.col("threshold")).cast("int"), F.col("label")
+
+    def on(split: str, predicted) -> Column:
+        return metrics.balanced_accuracy(F.when(F.col("split") == split, predicted), F.when(F.col("split") == split, label))
+
+    # One threshold an epoch.
+    return rows.join(F.broadcast(chosen), "epoch", "left").groupBy("epoch").agg(
+        F.first("threshold").alias("threshold"), on("train", above).alias("train_balanced"), on("test", above).alias("test_balanced"),
+        on("test", (F.col("margin") > 0).cast("int")).alias("test_default"))
+
+
+def test_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per epoch, accuracy and AUC of test rows whose answer was also trained on in some wording, and of the others.
+
+    A test row is marked by a join with the distinct answers of the train rows, so no pairs are made.
+    """
+    scores = tables.read_scores(spark, data_dir)
+    trained = scores.where(F.col("split") == "train").select("epoch", "row_pos").distinct().withColumn("_trained", F.lit(True))
+    rows = (metrics.finite_scores(scores.where(F.col("split") == "test")).join(trained, ["epoch", "row_pos"], "left")
+            .withColumn("seen", F.col("_trained").isNotNull()))
+    by = ["epoch", "seen"]
+    auc = metrics.exact_auc(rows, by, metrics.score_column("logit")).select(*by, "auc")
+    return metrics.accuracy_and_loss(rows, by).join(auc, by).select(*by, "n_rows", "accuracy", "auc")
+
+
+def persistent_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers that every epoch gets wrong, two epochs or more, with their text and code, to review them for wrong labels.
+
+    Errors are found from the scores alone; only their few answers are looked up.
+    An example without an answer row stays, with nulls.
+    """
+    rows = metrics.with_row_metrics(metrics.finite_scores(tables.read_scores(spark, data_dir)))
+    wrong = (rows.groupBy("row_pos", "variant")
+             .agg(F.count_distinct("epoch").alias("n_epochs"), F.avg(F.abs(metrics.score_column("margin"))).alias("mean_margin"),
+                  F.max("correct").alias("_ever_right"))
+             .where((F.col("n_epochs") >= 2) & ~F.col("_ever_right")))
+    answers = quality.dedupe(tables.read_answers(spark, data_dir), ("row_pos",)).select(
+        "row_pos", "phase", "user_id", "q_number", "mbti", "short_answer", "answer", "paraphrased_answer")
+    found = wrong.join(answers, "row_pos", "left").withColumn(
+        "answer", F.when(F.col("variant") == 1, F.col("paraphrased_answer")).otherwise(F.col("answer")))
+    composed = prepare.compose_text(prepare.attach_question(found, tables.read_questions(spark, data_dir)))
+    return composed.select("row_pos", "variant", "phase", "user_id", "q_number", "mbti", "text", "n_epochs", "mean_margin")

@@ -22,13 +22,13 @@ JOBS.update({
         "epoch_metrics", "epoch_metrics_pooled", "epoch_metric_deltas", "best_epoch",
         "argmax_predictions", "confusion_counts", "single_class_batches", "metrics_by_variant",
         "validate_scores", "question_metrics", "paraphrase_agreement",
-        "respondent_vote_accuracy",
+        "respondent_vote_accuracy", "tune_threshold", "test_leakage", "persistent_errors",
     ]
 })
 JOBS.update({
     name: getattr(audit_jobs, name)
     for name in [
-        "dedupe_answers", "mbti_code_audit", "respondent_label_conflicts", "question_sheet_audit",
+        "dedupe_answers", "repair_codes", "words_by_class", "mbti_code_audit", "respondent_label_conflicts", "question_sheet_audit",
         "respondent_size_histogram", "question_answer_counts", "respondent_completeness",
         "answer_length_by_question",
         "paraphrase_overlap", "shared_answer_texts", "late_loads", "top_respondents",

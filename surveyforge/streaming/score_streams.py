@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators import metrics
-from ..operators.ordinal import running_sum
+from ..operators.ordinal import running_sums
 from . import sinks
 
 BATCH = metrics.BATCH
@@ -48,8 +48,7 @@ def batch_metrics_from_counts(counts: DataFrame) -> DataFrame:
     """Loss, accuracy and exact AUC per mini-batch from per-score counts."""
     acc = counts.groupBy(*BATCH).agg((F.sum("_loss") / F.sum("_n")).alias("loss"),
                                      (F.sum("_correct") / F.sum("_n")).alias("accuracy"))
-    ranked = running_sum(counts.select(*BATCH, "_score", "_pos", "_neg"), BATCH, ["_score"], "_neg",
-                         "_neg_below", cut_lineage=True)
+    ranked = running_sums(counts.select(*BATCH, "_score", "_pos", "_neg"), BATCH, ["_score"], {"_neg": "_neg_below"})
     auc = metrics.auc_from_counts(ranked, BATCH).select(*BATCH, "auc")
     return acc.join(auc, BATCH, "inner")
 

@@ -159,7 +159,7 @@ def test_totals_and_running_sums_equal_a_plain_loop(spark):
         total[r.g] = want[r.k] + r.w
     blocks = ordinal.preceding_totals(df, ["g"], ["k"], [F.floor(F.col("k") / 150)], ["w"])
     assert {r.k: r.w for r in blocks.collect()} == want
-    assert {r.k: r.s for r in ordinal.running_sum(df, ["g"], ["k"], "w", "s", n_buckets=9).collect()} == want
+    assert {r.k: r.s for r in ordinal.running_sums(df, ["g"], ["k"], {"w": "s"}).collect()} == want
 
 
 def test_rows_are_numbered_across_many_blocks(spark, monkeypatch):
