@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..operators import labels, prepare
 from ..session import scratch_path
-from ..sources import tables
+from ..sources import tables, workbooks
 
 
 def select_variant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +114,22 @@ def prepare_corpus(spark: SparkSession, data_dir: str, output: str | None = None
     return write_corpus(build_corpus(spark, data_dir), output or scratch_path(spark, "corpus"))
 
 
+def corpus_from_workbooks(answer_files: DataFrame, question_files: DataFrame, output: str | None = None) -> DataFrame:
+    """The whole preparation from workbooks: ``path, content`` of those with answers and of those with questions.
+
+    Their headers are the columns of the two tables. Row order is the ``row_pos``
+    column, so it does not matter how rows are spread over workbooks. The sheets are
+    parsed once, into tables that the preparation reads.
+    """
+    spark = answer_files.sparkSession
+    parsed = []
+    for files, schema in ((answer_files, schemas.ANSWERS), (question_files, schemas.QUESTIONS)):
+        path = scratch_path(spark, "sheets")
+        workbooks.read_table(files, schema).write.parquet(path)
+        parsed.append(spark.read.schema(schema).parquet(path))
+    return write_corpus(prepare.prepare_corpus(*parsed), output or scratch_path(spark, "corpus"))
+
+
 def prepare_corpus_safe_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """As prepare_corpus, with paraphrases re-keyed past each phase's id range."""
     return write_corpus(build_corpus(spark, data_dir, id_mode="safe"),
