@@ -180,6 +180,25 @@ def split_per_group(df: DataFrame, group_by: list[str] | None = None,
             .drop("_rank"))
 
 
+# Keys are dealt in the order of their hash, in 2 ** DEAL_BITS blocks.
+DEAL_BITS = 12
+
+
+def deal_into_folds(df: DataFrame, keys: list[str], folds: int, out: str = "fold") -> DataFrame:
+    """The distinct ``keys`` of ``df`` with a fold from 0, the same on every run; fold sizes differ by at most one."""
+    groups = df.select(*keys).distinct().withColumn("_all", F.lit(0)).withColumn("_deal", F.xxhash64(*keys))
+    dealt = rank_within_groups(groups, ["_all"], ["_deal", *keys], [F.shiftright("_deal", 64 - DEAL_BITS)], "_place")
+    return dealt.select(*keys, (F.col("_place") % folds).cast("int").alias(out))
+
+
+def original_ids(df: DataFrame, answers: DataFrame, mode: str = "last") -> DataFrame:
+    """Undo the re-keying of paraphrases: ``user_id`` as it is in ``answers``."""
+    # One row per phase.
+    offsets = F.broadcast(phase_offsets(answers, mode))
+    original = F.col("user_id") - F.when(F.col("variant") == 1, F.col("_id_offset")).otherwise(0)
+    return df.join(offsets, "phase").withColumn("user_id", original).drop("_id_offset")
+
+
 def append_train_only(split_df: DataFrame, extra: DataFrame) -> DataFrame:
     """Union a split table with extra rows that all go to train (null ids dropped)."""
     extra = extra.where(F.col("user_id").isNotNull()).withColumn("split", F.lit("train"))

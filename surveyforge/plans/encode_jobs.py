@@ -40,10 +40,11 @@ def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode.tokenize(texts, vocab).select("phase", "row_pos", "input_ids", "n_tokens")
 
 
-def tokenized_corpus(spark: SparkSession, data_dir: str, vocab: encode.Vocabulary | None = None) -> DataFrame:
+def tokenized_corpus(spark: SparkSession, data_dir: str, vocab: encode.Vocabulary | None = None,
+                     id_mode: str = "last") -> DataFrame:
     """Prepared corpus rows with text, with unpadded ids and their length."""
     vocab = vocab or vocabulary(spark, data_dir)
-    corpus = prepare_jobs.build_corpus(spark, data_dir).where(F.col("text").isNotNull())
+    corpus = prepare_jobs.build_corpus(spark, data_dir, id_mode=id_mode).where(F.col("text").isNotNull())
     return encode.tokenize(corpus, vocab)
 
 
@@ -55,12 +56,12 @@ def tokenized_lengths(spark: SparkSession, data_dir: str, vocab: encode.Vocabula
 
 def tokenized_table(spark: SparkSession, data_dir: str, vocab: encode.Vocabulary,
                     output: str | None = None) -> DataFrame:
-    """Write the tokenized corpus (ids unpadded, with ``n_tokens``) once and return the written table.
+    """Write the keys, unpadded ids and lengths of the tokenized corpus once and return the written table.
 
     Padding reads its input twice (per-split widths, then rows); reading a
     written table keeps the tokenizer to one run.
     """
-    rows = tokenized_corpus(spark, data_dir, vocab)
+    rows = tokenized_corpus(spark, data_dir, vocab).select("split", "row_index", "input_ids", "n_tokens")
     target = output or scratch_path(spark, "tokenized")
     rows.write.mode("errorifexists").partitionBy("split").parquet(target)
     return spark.read.parquet(target).select(*rows.columns)

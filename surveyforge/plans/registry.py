@@ -47,6 +47,7 @@ JOBS.update({
     name: getattr(model_jobs, name)
     for name in [
         "fit_ie_classifier", "fit_axis_classifiers", "train_and_validate", "score_corpus",
-        "predict_respondent_type", "fit_frozen_head",
+        "predict_respondent_type", "fit_frozen_head", "cross_validate_by_respondent", "compare_training_sets",
+        "predict_personality_code",
     ]
 })
