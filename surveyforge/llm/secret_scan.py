@@ -28,6 +28,13 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Natural log of how much likelier the string must be under the model of random strings.
 THRESHOLD = 12.0
 
+#: Matches whose places are listed at once.
+BLOCK = 128
+#: Weight, in samples, of how frequent a character is at all when its frequency after another one is estimated.
+BACKOFF = 20.0
+#: Least share of a character that the samples lack.
+UNSEEN = 0.001
+
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -40,6 +47,7 @@ def spans(text: Column, pattern: str, kind: int, passes=None) -> Column:
     gaps = F.split(text, pattern, -1)
 
     def add(so_far: Column, step: Column) -> Column:
+        # Appending copies what was found, so it starts afresh for every BLOCK steps.
         start = so_far["at"] + F.length(step["gap"])
         end = start + F.length(step["match"])
         span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
@@ -49,10 +57,19 @@ def spans(text: Column, pattern: str, kind: int, passes=None) -> Column:
         return F.struct(end.alias("at"), found.alias("found"))
 
     steps = F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    steps = F.filter(steps, lambda step: step["match"].isNotNull())
     nothing = F.array().cast(SPANS)
-    total = F.aggregate(F.filter(steps, lambda step: step["match"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), nothing.alias("found")), add)
-    return F.when(text.rlike(pattern), total["found"]).otherwise(nothing)
+
+    def add_block(steps: Column, so_far: Column, first: Column) -> Column:
+        block = F.aggregate(F.slice(steps, first, F.lit(BLOCK)), F.struct(so_far["at"].alias("at"), nothing.alias("found")), add)
+        return F.get(F.transform(F.array(block), lambda b: F.struct(
+            b["at"].alias("at"), F.concat(so_far["found"], F.array(b["found"])).alias("found"))), F.lit(0))
+
+    # The steps are worked out once, as the only element of an array.
+    total = F.get(F.transform(F.array(steps), lambda steps: F.aggregate(
+        F.sequence(F.lit(1), F.greatest(F.size(steps), F.lit(1)), F.lit(BLOCK)),
+        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("found")), lambda so_far, first: add_block(steps, so_far, first))), F.lit(0))
+    return F.when(text.rlike(pattern), F.flatten(total["found"])).otherwise(nothing)
 
 
 def known_secrets(text: Column) -> Column:
@@ -79,6 +96,8 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
 def learn_transitions(samples: DataFrame) -> list[float]:
     """Log ratio of each character's probability after another, random strings over ordinary ones.
 
+    A pair that the samples lack falls back to how frequent its second character is in them.
+
     The result has a fixed size. Without samples of both kinds every ratio is 0,
     so that no string is reported.
     """
@@ -88,12 +107,17 @@ def learn_transitions(samples: DataFrame) -> list[float]:
                         + code(F.substring("value", at + 1, F.lit(1))))
     counts = (samples.where(F.length("value") > 1).select("is_random", F.explode(pairs).alias("pair"))
               .groupBy("is_random", "pair").count().collect())
-    tables = {True: [0.5] * size**2, False: [0.5] * size**2}
-    for row in counts:
-        tables[row["is_random"]][row["pair"]] += row["count"]
     if len({row["is_random"] for row in counts}) < 2:
         return [0.0] * size**2
-    chance = {kind: [n / sum(t[i - i % size:i - i % size + size]) for i, n in enumerate(t)] for kind, t in tables.items()}
+    chance = {}
+    for kind in (True, False):
+        pairs = [[0] * size for _ in range(size)]
+        for row in counts:
+            if row["is_random"] == kind:
+                pairs[row["pair"] // size][row["pair"] % size] = row["count"]
+        seen = [sum(column) for column in zip(*pairs)]
+        share = [(n / sum(seen) + UNSEEN) / (1 + size * UNSEEN) for n in seen]
+        chance[kind] = [(n + BACKOFF * share[j]) / (sum(row) + BACKOFF) for row in pairs for j, n in enumerate(row)]
     return [math.log(a / b) for a, b in zip(chance[True], chance[False])]
 
 

@@ -1,12 +1,12 @@
 """Shards of near-equal bytes, tokens and rows, by vector bin packing.
 
 Equal texts belong together, so a group of them is packed as one piece with a
-vector of bytes, tokens and rows. Groups of more than ``1 / PIECES`` of the
-corpus are packed one by one, and the many small ones in PIECES buckets by their
-text's hash. So the packing on Spark's driver handles at most ``2 * PIECES``
+vector of bytes, tokens and rows. Groups of more than ``1 / PIECES`` of any of
+these are packed one by one, and the many small ones in PIECES buckets by their
+text's hash. So the packing on Spark's driver handles at most ``4 * PIECES``
 vectors and the parts of split groups, however many documents there are. A
-group too large for one shard is split evenly by document id, over as few shards
-as hold it.
+group too large for one shard is split evenly by document id, into parts that fill
+half a shard at most, so that there is room to level what the group has little of.
 
 The largest pieces are placed first, each in the shard whose free capacity points
 most in the piece's direction: where their dot product is highest.
@@ -26,7 +26,7 @@ RUN_ROWS = 10_000
 #: Fixed bytes that a row takes besides its text.
 ROW_BYTES = 8
 #: Weight of bytes, tokens and rows when they cannot all be level; bytes decide how long a shard takes to read.
-WEIGHTS = np.array([8.0, 1.0, 1.0])
+WEIGHTS = np.array([32.0, 1.0, 1.0])
 
 
 def pack(vectors: np.ndarray, shards: int) -> np.ndarray:
@@ -58,9 +58,10 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     if not total["rows"]:
         return rows.select("doc.*", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
 
-    groups = facts.groupBy("group").agg(F.sum("bytes").alias("bytes"))
-    heavy = written(groups.where(F.col("bytes") * PIECES > total["bytes"]).select(
-        "group", F.ceil(F.col("bytes") * shards / total["bytes"]).cast("int").alias("parts")))
+    # A short text may be few bytes and yet a large part of all rows.
+    share = F.greatest(*[F.col(c) / F.lit(max(total[c], 1)) for c in ("bytes", "tokens", "rows")])
+    heavy = written(facts.groupBy("group").agg(*sums).where(share * PIECES > 1)
+                    .select("group", F.when(share * shards > 1, F.ceil(share * shards * 2)).otherwise(1).cast("int").alias("parts")))
     sizes = in_pieces(facts, heavy).groupBy("piece").agg(*sums).toArrow()
     shard = pack(np.stack([sizes[c].to_numpy().astype(float) for c in ("bytes", "tokens", "rows")], axis=1), shards)
     plan = docs.sparkSession.createDataFrame(
@@ -81,7 +82,7 @@ def in_pieces(rows: DataFrame, heavy: DataFrame) -> DataFrame:
     """``rows`` with the piece that each belongs to: its large group, a part of one, or a bucket of small ones."""
     part = F.concat("group", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("string"))
     bucket = F.pmod(F.xxhash64("group"), F.lit(PIECES)).cast("string")
-    # At most PIECES groups can each hold more than a PIECES-th of all bytes.
+    # At most 3 * PIECES groups can each hold more than a PIECES-th of all bytes, tokens or rows.
     return rows.join(F.broadcast(heavy), "group", "left").withColumn("piece", F.coalesce(part, bucket)).drop("parts")
 
 
