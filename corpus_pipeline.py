@@ -21,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the lines that repeat an earlier line of the corpus."""
-    return lines.without_repeated_lines(docs)
+    """Documents without the lines that repeat an earlier line of the corpus; those that keep no text are gone."""
+    return lines.without_repeated_lines(docs).where(F.col("text").rlike(r"[^\s\p{Z}]"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
