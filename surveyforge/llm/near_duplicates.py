@@ -13,8 +13,9 @@ A long list would hold a quadratic number of pairs, so two bounds come before an
 pair. Shingles that no other posted document has cannot be shared, which caps the
 similarity of a document to all others. And the members of a list are first
 compared with its most typical document alone, the one with the fewest shingles
-of its own. Whatever that connects needs no further pair: afterwards only
-documents of different components are compared, if their caps allow a link.
+of its own, and then, while many pairs are left, with others in turn. Whatever that
+connects needs no further pair: afterwards only documents of different components
+are compared, if their caps allow a link.
 A link of similarity 0.75 is missed with a probability of about one in 100,000.
 """
 
@@ -32,6 +33,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 COORDINATES = 48
 MATCHES = 22
+#: Times that the members of a list are compared with one of them before all that are still apart are paired.
+STARS = 6
+#: Pairs for each member that need no further such comparison.
+FEW_PAIRS = 2
 
 PROFILE = "struct<n_shingles:bigint,set_a:bigint,set_b:bigint,signature:array<int>>"
 MULTIPLIERS = words.odd_constants(COORDINATES, 11)
@@ -117,13 +122,22 @@ def placed_documents(docs: DataFrame) -> DataFrame:
               .where("n > 1").select("value", "p.*"))
     stars = candidates(pivots, posted, F.col("l.class_id") != F.col("r.class_id"))
     links = written(confirmed(stars, signed))
-    parts = connected_components(links)
-
-    placed = (posted.join(parts, posted.class_id == parts.node, "left")
-              .select("value", "values", "class_id", "size", "own", F.coalesce("component", "class_id").alias("part")))
-    open_lists = (placed.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-                  .where("low < high").select("value"))
-    rest = (placed.join(open_lists, "value")
+    for turn in range(STARS):
+        parts = connected_components(links)
+        placed = written(posted.join(parts, posted.class_id == parts.node, "left")
+                         .select("value", "values", "class_id", "size", "own", F.coalesce("component", "class_id").alias("part")))
+        lists = written(placed.groupBy("value", "part").count().groupBy("value").agg(
+            F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("joined"),
+            F.max_by("part", F.struct("count", "part")).alias("largest")).where("n * n > joined"))
+        left = lists.agg(F.sum(F.col("n") * F.col("n") - F.col("joined")) / 2, F.sum("n")).first()
+        if turn == STARS - 1 or not left[1] or left[0] <= left[1] * FEW_PAIRS:
+            break
+        # Another member of each list, from outside its largest component, is compared with the rest.
+        chosen = F.min(F.struct(F.xxhash64(F.lit(turn), "class_id").alias("draw"), "own", "class_id", "size", "part"))
+        centres = (placed.join(lists, "value").where("part != largest").groupBy("value").agg(chosen.alias("p")).select("value", "p.*"))
+        links = written(links.union(confirmed(candidates(centres, placed, F.col("l.part") != F.col("r.part")), signed)))
+
+    rest = (placed.join(lists.select("value"), "value")
             .join(pivots.select("value", F.col("class_id").alias("pivot")), "value").where("class_id != pivot"))
     # Two documents share many values; their pair is made under the first one only.
     first = F.array_min(F.array_intersect("l.values", "r.values")) == F.col("l.value")
