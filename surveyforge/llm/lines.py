@@ -1,15 +1,19 @@
 """Removal of repeated and nearly repeated lines across a corpus: an exact set-similarity join.
 
-A line is the set of its five-word shingles (a shorter line has one, the whole
-line). In scripts without spaces every character counts as a word. Equal lines are matched by checksum. Two different lines match if their
-sets have a Jaccard similarity of at least SIMILARITY. All shingles have one order,
-rarest first, so lines that match must share a shingle among the first
-``size - ceil(SIMILARITY * size) + 1`` of each. Only that prefix is joined, and a
-pair is dropped at once if the sizes, or what is left of both sets behind the
-shared shingle, cannot reach the similarity. The rest is verified on whole sets.
+A line is the set of its words, whatever their case. In scripts without spaces every
+character counts as a word. Equal lines are matched by checksum. Two different lines
+match if their sets have a Jaccard similarity of at least SIMILARITY.
+
+The words of every line have one order, rarest first. Posting lines under single words
+would make lists that grow with the corpus, so they are posted under pairs of words that
+follow each other in that order. A word that only one of two lines has breaks at most two
+pairs of its own line and one of the other. Lines that match must therefore share a pair
+among the first ``2 * (1 - SIMILARITY) * size + 1`` of each. Only that prefix is joined, and
+two lines are dropped at once if their sizes, or the pairs broken before the shared one,
+rule the similarity out. The rest is verified on whole sets.
 
 A line goes if it matches any line before it, in order of doc_id and place. The
-lines under a shared shingle are first compared with the earliest of them, which
+lines under a shared pair are first compared with the earliest of them, which
 settles nearly all copies of a popular line in one comparison each. Only lines
 that this leaves open are compared with the others. Everything is built from
 Spark's own functions.
@@ -23,12 +27,11 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from surveyforge.llm.tables import written
 
-SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 WHITE_SPACE = " \t\r\x0b\x0c"
-#: A character of a script that puts no spaces between words.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
-#: Shingles are counted in so many buckets; a bucket's count stands for the rarity of its shingles.
+#: Characters of scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}]"
+#: Words are counted in so many buckets; a bucket's count stands for the rarity of its words.
 BUCKETS = 1 << 16
 
 
@@ -37,13 +40,10 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def shingles(line: Column) -> Column:
-    """Hashes of the line's runs of SHINGLE_WORDS words, or of a shorter line as a whole."""
+def words(line: Column) -> Column:
+    """Hashes of the line's words, repeated ones too."""
     spaced = F.when(F.octet_length(line) == F.length(line), line).otherwise(F.regexp_replace(line, UNSPACED, " $0 "))
-    words = F.split(F.btrim(F.lower(spaced), F.lit(WHITE_SPACE)), f"[{WHITE_SPACE}]+")
-    return bound(F.transform(words, lambda w: F.xxhash64(w)), lambda w: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(1))),
-        lambda at: F.xxhash64(F.slice(w, at, F.lit(SHINGLE_WORDS)))))
+    return F.transform(F.split(F.btrim(F.lower(spaced), F.lit(WHITE_SPACE)), f"[{WHITE_SPACE}]+"), lambda w: F.xxhash64(w))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -57,34 +57,41 @@ def line_key(place: Column, line: Column) -> Column:
     return F.xxhash64(place, line)
 
 
-def shingle_rarity(lines: DataFrame) -> Column:
-    """Column of BUCKETS numbers: how frequent the shingles of each bucket are, on a log scale."""
-    counts = (lines.select(F.explode(shingles(F.col("line"))).alias("shingle"))
-              .groupBy(F.pmod("shingle", F.lit(BUCKETS)).cast("int").alias("bucket")).count().collect())
+def word_rarity(lines: DataFrame) -> Column:
+    """Column of BUCKETS numbers: how frequent the words of each bucket are, on a log scale."""
+    counts = (lines.select(F.explode(words(F.col("line"))).alias("word"))
+              .groupBy(F.pmod("word", F.lit(BUCKETS)).cast("int").alias("bucket")).count().collect())
     known = {row["bucket"]: row["count"].bit_length() * 16 + (row["count"] * 16 >> row["count"].bit_length()) for row in counts}
     return F.split(F.lit(",".join(str(known.get(b, 0)) for b in range(BUCKETS))), ",").cast("array<bigint>")
 
 
 def prefix(line: Column, rarity: Column) -> Column:
-    """Size of the line's set, and as many of its rarest shingles as any match must share one of."""
-    ranked = F.sort_array(F.transform(F.array_distinct(shingles(line)), lambda s: F.shiftleft(
-        F.get(rarity, F.pmod(s, F.lit(BUCKETS)).cast("int")), 52) + F.shiftrightunsigned(s, 12)))
-    return bound(ranked, lambda r: F.struct(F.size(r).alias("size"), F.slice(
-        r, F.lit(1), F.size(r) - F.ceil(F.size(r) * SIMILARITY).cast("int") + 1).alias("rarest")))
+    """Size of the line's set, and as many pairs of its rarest words as any match must share one of.
+
+    The pair of a line of one word is that word.
+    """
+    ranked = F.sort_array(F.transform(F.array_distinct(words(line)), lambda w: F.shiftleft(
+        F.get(rarity, F.pmod(w, F.lit(BUCKETS)).cast("int")), 52) + F.shiftrightunsigned(w, 12)))
+    return bound(ranked, lambda r: F.struct(F.size(r).alias("size"), F.transform(
+        F.slice(r, F.lit(1), F.least(F.floor(F.size(r) * (2 - 2 * SIMILARITY)).cast("int") + 1, F.greatest(F.size(r) - 1, F.lit(1)))),
+        lambda word, at: F.xxhash64(word, F.get(r, at + 1))).alias("pairs")))
 
 
 def can_match(a: str, b: str) -> Column:
-    """Whether sizes and places of a shared shingle leave room for a similarity of SIMILARITY."""
+    """Whether sizes and places of the first shared pair leave room for a similarity of SIMILARITY.
+
+    With ``m`` words in only one of the lines, at most ``(3 * m + size_a - size_b) / 2`` pairs of ``a`` are broken.
+    """
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-    needed = (size_a + size_b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9
-    rest = F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place"))
-    return (F.least(size_a, size_b) >= F.greatest(size_a, size_b) * SIMILARITY) & (rest >= needed)
+    single = (size_a + size_b) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9
+    broken = F.greatest(2 * F.col(f"{a}.place") - size_a + size_b, 2 * F.col(f"{b}.place") - size_b + size_a)
+    return (F.abs(size_a - size_b) <= single) & (broken <= 3 * single)
 
 
 def matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``later``: lines of the pairs ``earlier, later`` whose whole sets are similar enough."""
-    first = sets.select(F.col("at").alias("earlier"), F.col("shingles").alias("a"))
-    second = sets.select(F.col("at").alias("later"), F.col("shingles").alias("b"))
+    first = sets.select(F.col("at").alias("earlier"), F.col("words").alias("a"))
+    second = sets.select(F.col("at").alias("later"), F.col("words").alias("b"))
     both = F.size(F.array_intersect("a", "b"))
     return (pairs.join(first, "earlier").join(second, "later")
             .where(both >= (F.size("a") + F.size("b") - both) * SIMILARITY).select("later").distinct())
@@ -99,22 +106,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = lines_of(docs)
     same = [F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")]
     places = written(lines.select("at", *same))
-    rarity = shingle_rarity(lines)
+    rarity = word_rarity(lines)
     firsts = written(lines.select("at", *same, prefix(F.col("line"), rarity).alias("prefix"))
                      .groupBy("a", "b").agg(F.min("at").alias("at"), F.first("prefix").alias("prefix")))
 
-    # Most shingles are in one line only. They are dropped while a row is still three numbers.
-    posted = firsts.select("a", F.posexplode("prefix.rarest").alias("place", "shingle"))
-    shared = posted.groupBy("shingle").count().where("count > 1").select("shingle")
-    postings = written(posted.join(shared, "shingle").join(firsts.select("a", "at", "prefix.size"), "a")
-                       .select("shingle", "at", "size", "place"))
+    # Most pairs are in one line only. They are dropped while a row is still three numbers.
+    posted = firsts.select("a", F.posexplode("prefix.pairs").alias("place", "pair"))
+    shared = posted.groupBy("pair").count().where("count > 1").select("pair")
+    postings = written(posted.join(shared, "pair").join(firsts.select("a", "at", "prefix.size"), "a")
+                       .select("pair", "at", "size", "place"))
     sets = written(lines.join(postings.select("at").distinct(), "at")
-                   .select("at", F.array_distinct(shingles(F.col("line"))).alias("shingles")))
+                   .select("at", F.array_distinct(words(F.col("line"))).alias("words")))
 
-    earliest = postings.groupBy("shingle").agg(F.min(F.struct("at", "size", "place")).alias("e")).select("shingle", "e.*")
+    earliest = postings.groupBy("pair").agg(F.min(F.struct("at", "size", "place")).alias("e")).select("pair", "e.*")
     matched = written(matching(candidates(earliest, postings), sets))
     rest = postings.join(matched, postings["at"] == matched["later"], "left_anti")
-    others = postings.join(earliest.select("shingle", F.col("at").alias("earliest")), "shingle").where("at > earliest")
+    others = postings.join(earliest.select("pair", F.col("at").alias("earliest")), "pair").where("at > earliest")
     more = written(matching(candidates(others, rest), sets))
 
     similar = matched.union(more).distinct()
@@ -123,8 +130,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def candidates(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Distinct pairs ``earlier, later`` of lines under one shingle that can match."""
-    return (earlier.alias("e").join(later.alias("l"), (F.col("e.shingle") == F.col("l.shingle"))
+    """Distinct pairs ``earlier, later`` of lines under one pair of words that can match."""
+    return (earlier.alias("e").join(later.alias("l"), (F.col("e.pair") == F.col("l.pair"))
                                     & (F.col("e.at") < F.col("l.at")) & can_match("e", "l"))
             .select(F.col("e.at").alias("earlier"), F.col("l.at").alias("later")).distinct())
 
