@@ -8,9 +8,10 @@ The words of every line have one order, rarest first. Posting lines under single
 would make lists that grow with the corpus, so they are posted under pairs of words that
 follow each other in that order. A word that only one of two lines has breaks at most two
 pairs of its own line and one of the other. Lines that match must therefore share a pair
-among the first ``2 * (1 - SIMILARITY) * size + 1`` of each. Only that prefix is joined, and
-two lines are dropped at once if their sizes, or the pairs broken before the shared one,
-rule the similarity out. The rest is verified on whole sets.
+among the first ``2 * (1 - SIMILARITY) * size + 1`` of each. Only that prefix is joined. Each
+line also carries its size and a parity of its words in PARITY_BITS bits. A word that only
+one of two lines has flips one bit, so two lines are dropped at once if their sizes or the
+bits that differ rule the similarity out. The rest is verified on whole sets.
 
 A line goes if it matches any line before it, in order of doc_id and place. The
 lines under a shared pair are first compared with the earliest of them, which
@@ -33,6 +34,7 @@ WHITE_SPACE = " \t\r\x0b\x0c"
 UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}]"
 #: Words are counted in so many buckets; a bucket's count stands for the rarity of its words.
 BUCKETS = 1 << 16
+PARITY_BITS = 128
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -66,35 +68,44 @@ def word_rarity(lines: DataFrame) -> Column:
 
 
 def prefix(line: Column, rarity: Column) -> Column:
-    """Size of the line's set, and as many pairs of its rarest words as any match must share one of.
+    """Size and parity of the line's set, and as many pairs of its rarest words as any match must share one of.
 
     The pair of a line of one word is that word.
     """
     ranked = F.sort_array(F.transform(F.array_distinct(words(line)), lambda w: F.shiftleft(
         F.get(rarity, F.pmod(w, F.lit(BUCKETS)).cast("int")), 52) + F.shiftrightunsigned(w, 12)))
-    return bound(ranked, lambda r: F.struct(F.size(r).alias("size"), F.transform(
-        F.slice(r, F.lit(1), F.least(F.floor(F.size(r) * (2 - 2 * SIMILARITY)).cast("int") + 1, F.greatest(F.size(r) - 1, F.lit(1)))),
-        lambda word, at: F.xxhash64(word, F.get(r, at + 1))).alias("pairs")))
+    return bound(ranked, lambda r: F.struct(
+        F.size(r).alias("size"), *[parity(r, i).alias(f"parity_{i}") for i in range(PARITY_BITS // 64)],
+        F.transform(F.slice(r, F.lit(1), F.least(F.floor(F.size(r) * (2 - 2 * SIMILARITY)).cast("int") + 1,
+                                                 F.greatest(F.size(r) - 1, F.lit(1)))),
+                    lambda word, at: F.xxhash64(word, F.get(r, at + 1))).alias("pairs")))
 
 
-def can_match(a: str, b: str) -> Column:
-    """Whether sizes and places of the first shared pair leave room for a similarity of SIMILARITY.
+def parity(hashes: Column, part: int) -> Column:
+    """64 bits, each flipped by every hash that falls on it."""
+    bit = lambda h: F.pmod(h, F.lit(PARITY_BITS)).cast("int") - 64 * part
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: F.when(
+        bit(h).between(0, 63), bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit(h)))).otherwise(bits))
 
-    With ``m`` words in only one of the lines, at most ``(3 * m + size_a - size_b) / 2`` pairs of ``a`` are broken.
-    """
+
+def can_match(a: str, b: str) -> Column:
+    """Whether sizes and parities leave room for a similarity of SIMILARITY."""
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
     single = (size_a + size_b) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9
-    broken = F.greatest(2 * F.col(f"{a}.place") - size_a + size_b, 2 * F.col(f"{b}.place") - size_b + size_a)
-    return (F.abs(size_a - size_b) <= single) & (broken <= 3 * single)
+    flipped = sum(F.bit_count(F.col(f"{a}.parity_{i}").bitwiseXOR(F.col(f"{b}.parity_{i}"))) for i in range(PARITY_BITS // 64))
+    return (F.abs(size_a - size_b) <= single) & (flipped <= single)
 
 
-def matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def matching(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """``later``: lines of the pairs ``earlier, later`` whose whole sets are similar enough."""
+    pairs = written(pairs)
+    compared = written(pairs.select(F.explode(F.array("earlier", "later")).alias("at")).distinct())
+    sets = written(lines.join(compared, "at").select("at", F.array_distinct(words(F.col("line"))).alias("words")))
     first = sets.select(F.col("at").alias("earlier"), F.col("words").alias("a"))
     second = sets.select(F.col("at").alias("later"), F.col("words").alias("b"))
     both = F.size(F.array_intersect("a", "b"))
-    return (pairs.join(first, "earlier").join(second, "later")
-            .where(both >= (F.size("a") + F.size("b") - both) * SIMILARITY).select("later").distinct())
+    return written(pairs.join(first, "earlier").join(second, "later")
+                   .where(both >= (F.size("a") + F.size("b") - both) * SIMILARITY).select("later").distinct())
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -110,19 +121,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = written(lines.select("at", *same, prefix(F.col("line"), rarity).alias("prefix"))
                      .groupBy("a", "b").agg(F.min("at").alias("at"), F.first("prefix").alias("prefix")))
 
-    # Most pairs are in one line only. They are dropped while a row is still three numbers.
-    posted = firsts.select("a", F.posexplode("prefix.pairs").alias("place", "pair"))
+    # Most pairs are in one line only. They are dropped while a row is still two numbers.
+    posted = firsts.select("a", F.explode("prefix.pairs").alias("pair"))
     shared = posted.groupBy("pair").count().where("count > 1").select("pair")
-    postings = written(posted.join(shared, "pair").join(firsts.select("a", "at", "prefix.size"), "a")
-                       .select("pair", "at", "size", "place"))
-    sets = written(lines.join(postings.select("at").distinct(), "at")
-                   .select("at", F.array_distinct(words(F.col("line"))).alias("words")))
+    bounds = ["size", *[f"parity_{i}" for i in range(PARITY_BITS // 64)]]
+    postings = written(posted.join(shared, "pair").join(firsts.select("a", "at", *[f"prefix.{c}" for c in bounds]), "a")
+                       .select("pair", "at", *bounds))
 
-    earliest = postings.groupBy("pair").agg(F.min(F.struct("at", "size", "place")).alias("e")).select("pair", "e.*")
-    matched = written(matching(candidates(earliest, postings), sets))
+    earliest = postings.groupBy("pair").agg(F.min(F.struct("at", *bounds)).alias("e")).select("pair", "e.*")
+    matched = matching(candidates(earliest, postings), lines)
     rest = postings.join(matched, postings["at"] == matched["later"], "left_anti")
     others = postings.join(earliest.select("pair", F.col("at").alias("earliest")), "pair").where("at > earliest")
-    more = written(matching(candidates(others, rest), sets))
+    more = matching(candidates(others, rest), lines)
 
     similar = matched.union(more).distinct()
     kept = firsts.join(similar, firsts["at"] == similar["later"], "left_anti").select("at")
