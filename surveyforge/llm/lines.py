@@ -10,8 +10,8 @@ follow each other in that order. A word that only one of two lines has breaks at
 pairs of its own line and one of the other. Lines that match must therefore share a pair
 among the first ``2 * (1 - SIMILARITY) * size + 1`` of each. Only that prefix is joined. Each
 line also carries its size and a parity of its words in PARITY_BITS bits. A word that only
-one of two lines has flips one bit, so two lines are dropped at once if their sizes or the
-bits that differ rule the similarity out. The rest is verified on whole sets.
+one of two lines has flips one bit, so two lines are dropped at once if their sizes, the pairs
+broken before the shared one or the bits that differ rule the similarity out. The rest is verified on whole sets.
 
 A line goes if it matches any line before it, in order of doc_id and place. The
 lines under a shared pair are first compared with the earliest of them, which
@@ -89,11 +89,15 @@ def parity(hashes: Column, part: int) -> Column:
 
 
 def can_match(a: str, b: str) -> Column:
-    """Whether sizes and parities leave room for a similarity of SIMILARITY."""
+    """Whether sizes, places of the first shared pair and parities leave room for a similarity of SIMILARITY.
+
+    With ``m`` words in only one of the lines, at most ``(3 * m + size_a - size_b) / 2`` pairs of ``a`` are broken.
+    """
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
     single = (size_a + size_b) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9
     flipped = sum(F.bit_count(F.col(f"{a}.parity_{i}").bitwiseXOR(F.col(f"{b}.parity_{i}"))) for i in range(PARITY_BITS // 64))
-    return (F.abs(size_a - size_b) <= single) & (flipped <= single)
+    broken = F.greatest(2 * F.col(f"{a}.place") - size_a + size_b, 2 * F.col(f"{b}.place") - size_b + size_a)
+    return (F.abs(size_a - size_b) <= single) & (broken <= 3 * single) & (flipped <= single)
 
 
 def matching(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -121,14 +125,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = written(lines.select("at", *same, prefix(F.col("line"), rarity).alias("prefix"))
                      .groupBy("a", "b").agg(F.min("at").alias("at"), F.first("prefix").alias("prefix")))
 
-    # Most pairs are in one line only. They are dropped while a row is still two numbers.
-    posted = firsts.select("a", F.explode("prefix.pairs").alias("pair"))
+    # Most pairs are in one line only. They are dropped while a row is still three numbers.
+    posted = firsts.select("a", F.posexplode("prefix.pairs").alias("place", "pair"))
     shared = posted.groupBy("pair").count().where("count > 1").select("pair")
     bounds = ["size", *[f"parity_{i}" for i in range(PARITY_BITS // 64)]]
     postings = written(posted.join(shared, "pair").join(firsts.select("a", "at", *[f"prefix.{c}" for c in bounds]), "a")
-                       .select("pair", "at", *bounds))
+                       .select("pair", "place", "at", *bounds))
 
-    earliest = postings.groupBy("pair").agg(F.min(F.struct("at", *bounds)).alias("e")).select("pair", "e.*")
+    earliest = postings.groupBy("pair").agg(F.min(F.struct("at", "place", *bounds)).alias("e")).select("pair", "e.*")
     matched = matching(candidates(earliest, postings), lines)
     rest = postings.join(matched, postings["at"] == matched["later"], "left_anti")
     others = postings.join(earliest.select("pair", F.col("at").alias("earliest")), "pair").where("at > earliest")
