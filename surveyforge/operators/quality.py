@@ -78,6 +78,10 @@ def main_codes(answers: DataFrame) -> DataFrame:
             .select("phase", "user_id", F.when(F.size(top) == 1, F.get(top, 0)["code"]).alias("main_code")))
 
 
+# A respondent's rows meet their main code in this many parts, so one who gave a tenth of all answers does not fill a task.
+CODE_PARTS = 8
+
+
 def repair_codes(answers: DataFrame) -> DataFrame:
     """Each answer row once with ``code``, its repaired personality code, and ``action``, what was done.
 
@@ -89,7 +93,9 @@ def repair_codes(answers: DataFrame) -> DataFrame:
     own = F.when(tx.is_valid_code(tx.fixed_code(F.col("mbti"))), tx.fixed_code(F.col("mbti")))
     action = (F.when(own.eqNullSafe(F.col("mbti")) & own.isNotNull(), "kept").when(own.isNotNull(), "respelled")
               .when(F.col("main_code").isNotNull(), "filled").otherwise("missing"))
-    return (rows.join(main_codes(rows), ["phase", "user_id"], "left")
+    codes = main_codes(rows).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(CODE_PARTS - 1))))
+    parted = rows.withColumn("_part", F.pmod(F.xxhash64("row_pos"), F.lit(CODE_PARTS)).cast("int"))
+    return (parted.join(codes, ["phase", "user_id", "_part"], "left")
             .select(*answers.columns, F.coalesce(own, F.col("main_code")).alias("code"), action.alias("action")))
 
 

@@ -95,3 +95,14 @@ def test_auc_of_billions_of_pairs_does_not_overflow(spark):
     n = 4_000_000_000
     counts = spark.createDataFrame([(1, n, 0, n), (1, 0, n, 0)], "epoch int, _pos bigint, _neg bigint, _neg_below bigint")
     assert metrics.auc_from_counts(counts, ["epoch"]).first().auc == 1.0
+
+
+def test_one_respondents_codes_are_repaired_in_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    answers = session.range(400).selectExpr("1 as phase", "id as row_pos", "7L as user_id", "if(id % 4 = 0, null, 'INTJ') as mbti")
+    rows = quality.repair_codes(answers).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 400 and {r.code for r in rows} == {"INTJ"}
+    assert {(r.mbti, r.action) for r in rows} == {(None, "filled"), ("INTJ", "kept")}
+    assert len({r.task for r in rows}) > 1
