@@ -215,3 +215,21 @@ def test_split_matches_a_brute_force(spark, rows, n_train):
     augmented = prepare.augment_with_paraphrases(df)
     assert augmented.count() == 2 * len(rows)
     assert augmented.where("variant = 1").count() == len(rows)
+
+
+def test_answers_are_sorted_once_and_texts_composed_last(spark):
+    answers = spark.createDataFrame([(1, 1, 7, 1, "yes", "made up", "made up too", "INFP")],
+                                    "row_pos long, phase int, user_id long, q_number long, short_answer string, "
+                                    "answer string, paraphrased_answer string, mbti string")
+    questions = spark.createDataFrame([(0, "Made up?")], "row_pos long, question string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (
+            prepare.split_per_group(answers), prepare.order_by_first_seen(answers), prepare.prepare_corpus(answers, questions))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for plan in plans:
+        joined, ranked = plan.split("SortMergeJoin", 1)
+        assert "row_number" not in joined and "Sort [" not in ranked.split("row_number")[0]
+    assert " AS text" in plans[-1].split("SortMergeJoin")[0]
